@@ -74,3 +74,18 @@ def existing_timestamps(stored: DataFrame, start, end) -> DataFrame:
     """Distinct stored instants per dataset version within ``[start, end]``."""
     return (stored.where(F.col("timestamp").between(tf.ts_lit(start), tf.ts_lit(end)))
             .select("dataset_name", "dataset_version", "timestamp").distinct())
+
+
+def at_midnight(df: DataFrame) -> DataFrame:
+    """Rows stored at an exact midnight; off-grid instants are left out."""
+    return df.where(tf.is_midnight("timestamp"))
+
+
+def first_written(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """One row per ``keys``: the values of the earliest written row (``created_at``, then ``row_idx``).
+
+    A cross-section appended twice then counts once.  Implemented as a
+    ``min_by`` aggregate, so it combines map-side before the shuffle.
+    """
+    pick = F.min_by(F.struct(*[F.col(v) for v in values]), F.struct("created_at", "row_idx"))
+    return df.groupBy(*keys).agg(pick.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
