@@ -108,14 +108,14 @@ def lookback_kind_col(lookback: Column | str) -> Column:
     """``none``, ``valid`` or ``invalid`` for a lookback text column."""
     lb = col_of(lookback)
     n = F.regexp_extract(lb, r"^([0-9]+)[smhd]$", 1)
-    valid = (n != "") & (F.try_cast(n, "decimal(38,0)") >= 1)
+    valid = (n != "") & (n.try_cast("decimal(38,0)") >= 1)
     return F.when(lb.isNull(), "none").when(valid, "valid").otherwise("invalid")
 
 
 def lookback_offset_col(lookback: Column | str) -> Column:
     """Offset seconds of a lookback text column: 0 for none, null when invalid."""
     lb = col_of(lookback)
-    n = F.try_cast(F.regexp_extract(lb, r"^([0-9]+)[smhd]$", 1), "bigint")
+    n = F.regexp_extract(lb, r"^([0-9]+)[smhd]$", 1).try_cast("bigint")
     unit = F.regexp_extract(lb, r"^[0-9]+([smhd])$", 1)
     unit_s = (F.when(unit == "s", 1).when(unit == "m", 60).when(unit == "h", 3600)
               .when(unit == "d", DAY_SECONDS))
@@ -132,7 +132,7 @@ ISO_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-
 def parse_iso(text: Column | str) -> Column:
     """Naive instant from ISO text, null for any other layout, zone or impossible value."""
     t = col_of(text)
-    return F.when(t.rlike(ISO_LAYOUT), F.try_cast(F.regexp_replace(t, "T", " "), "timestamp_ntz"))
+    return F.when(t.rlike(ISO_LAYOUT), (F.regexp_replace(t, "T", " ")).try_cast("timestamp_ntz"))
 
 
 def format_iso(ts: Column | str) -> Column:
@@ -152,3 +152,14 @@ def exact_decimal(x: Column | str) -> Column:
     """A double price as an exact decimal of its shortest text; NaN and infinities become null."""
     c = col_of(x)
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c.cast("decimal(30,10)"))
+
+
+def floor_to_step(ts: Column | str, step_seconds: int) -> Column:
+    """The instant rounded down to a whole number of steps since the epoch."""
+    step = step_seconds * MICROS_PER_SECOND
+    return from_epoch_micros(F.floor(epoch_micros(ts) / F.lit(step)) * F.lit(step))
+
+
+def minute_start(ts: Column | str) -> Column:
+    """Start of the minute holding the instant."""
+    return floor_to_step(ts, 60)

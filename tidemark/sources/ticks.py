@@ -28,12 +28,6 @@ def order_key() -> Column:
     return F.struct(F.col("ts"), F.col("tick_id"))
 
 
-def minute_start(ts: Column | str) -> Column:
-    c = tf.col_of(ts)
-    return tf.from_epoch_micros(F.floor(tf.epoch_micros(c) / F.lit(60 * tf.MICROS_PER_SECOND))
-                                * F.lit(60 * tf.MICROS_PER_SECOND))
-
-
 def bar_aggregates(volume: bool) -> list[Column]:
     aggs = [
         F.min_by("price", order_key()).alias("open"),
@@ -64,7 +58,7 @@ def daily_bars_from_ticks(ticks: DataFrame) -> DataFrame:
 
 def minute_bars_from_ticks(ticks: DataFrame) -> DataFrame:
     """One-minute OHLCV per ticker, stamped at the minute's start."""
-    return bars(ticks, minute_start("ts"), volume=True)
+    return bars(ticks, tf.minute_start("ts"), volume=True)
 
 
 def daily_close_from_ticks(ticks: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def close_value(v: Column) -> Column:
     t = F.schema_of_variant(v)
     numeric = (t == "BIGINT") | t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT")
     text = F.trim(F.try_variant_get(v, "$", "string"))
-    from_text = F.when(text.rlike(DECIMAL_TEXT), F.try_cast(text, "double"))
+    from_text = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     return (F.when(numeric, F.try_variant_get(v, "$", "double"))
             .when(t == "STRING", from_text))
 
