@@ -89,3 +89,15 @@ def first_written(df: DataFrame, keys: list[str], values: list[str]) -> DataFram
     """
     pick = F.min_by(F.struct(*[F.col(v) for v in values]), F.struct("created_at", "row_idx"))
     return df.groupBy(*keys).agg(pick.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def definition(catalog: DataFrame, name: str, version: str):
+    """The definitions-table row of one dataset version; a dataset not declared is an error."""
+    row = catalog.where((F.col("name") == name) & (F.col("version") == version)).first()
+    if row is None:
+        raise DatasetNotFound(f"dataset {name} {version} is not declared")
+    return row
+
+
+class DatasetNotFound(LookupError):
+    """The dataset version is not declared."""
