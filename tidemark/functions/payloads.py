@@ -27,40 +27,63 @@ from pyspark.sql import types as T
 
 PAYLOAD_MAP = "map<string,variant>"
 RAW_MAP = "map<string,string>"
+NUMERIC_TEXT_INTEGER = r"^-?[0-9]+$"
 
 # Spark type of each declared field type.
 SPARK_TYPES = {"str": T.StringType(), "int": T.LongType(), "float": T.DoubleType(), "bool": T.BooleanType()}
 VARIANT_GET_TYPES = {"str": "string", "int": "bigint", "float": "double", "bool": "boolean"}
 
 
+def is_json_object(data: Column | str) -> Column:
+    """True when the text is one strict JSON object (no single quotes, NaN or repeated keys)."""
+    c = F.col(data) if isinstance(data, str) else data
+    v = F.try_parse_json(c)
+    return F.coalesce(v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+
+
 def parse_payload(data: Column | str) -> Column:
     """Map of top-level key to VARIANT value; null when the text is not a JSON object."""
     c = F.col(data) if isinstance(data, str) else data
-    return F.from_json(c, PAYLOAD_MAP)
+    return F.when(is_json_object(c), F.from_json(c, PAYLOAD_MAP))
+
+
+def parse_raw(data: Column | str) -> Column:
+    """Map of top-level key to the value's JSON text (numbers as written, up to exponent form)."""
+    c = F.col(data) if isinstance(data, str) else data
+    return F.when(is_json_object(c), F.from_json(c, RAW_MAP))
 
 
 def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def fits_type(v: Column, declared: Column) -> Column:
-    """True when the variant ``v`` holds a value of the declared field type."""
+def _numeric(t: Column) -> Column:
+    return (t == "BIGINT") | t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT")
+
+
+def fits_type(v: Column, raw: Column, declared: Column) -> Column:
+    """True when the value (variant ``v``, JSON text ``raw``) has the declared field type.
+
+    ``int`` needs an integer literal (no fraction or exponent) within signed
+    64 bits; ``float`` any finite number but not a boolean; ``str`` a string;
+    ``bool`` true or false.  null fits no type.
+    """
     t = variant_type(v)
-    numeric = (t == "BIGINT") | t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT")
     as_double = F.try_variant_get(v, "$", "double")
     finite = as_double.isNotNull() & ~F.isnan(as_double) & (F.abs(as_double) != F.lit(float("inf")))
     return (F.when(declared == "str", t == "STRING")
-            .when(declared == "int", t == "BIGINT")
-            .when(declared == "float", numeric & finite)
+            .when(declared == "int", (t == "BIGINT") & raw.rlike(NUMERIC_TEXT_INTEGER))
+            .when(declared == "float", _numeric(t) & finite)
             .when(declared == "bool", t == "BOOLEAN")
             .otherwise(F.lit(False)))
 
 
-def payload_error(payload: Column, fields: Column, declared: Column) -> Column:
+def payload_error(payload: Column, raw: Column, fields: Column, declared: Column) -> Column:
     """Struct ``(error, field)`` of the first failing rule, or nulls when valid.
 
-    ``payload`` is :func:`parse_payload` output, ``fields`` the declared
-    ``array<struct<name, type>>`` and ``declared`` whether the dataset exists.
+    ``payload`` and ``raw`` are :func:`parse_payload` and :func:`parse_raw`
+    output, ``fields`` the declared ``array<struct<name, type>>`` and
+    ``declared`` whether the dataset exists.
     """
     keys = F.map_keys(payload)
     names = F.transform(fields, lambda f: f["name"])
@@ -68,7 +91,8 @@ def payload_error(payload: Column, fields: Column, declared: Column) -> Column:
     failing = F.filter(
         fields,
         lambda f: ~(F.map_contains_key(payload, f["name"])
-                    & F.coalesce(fits_type(F.try_element_at(payload, f["name"]), f["type"]), F.lit(False))))
+                    & F.coalesce(fits_type(F.try_element_at(payload, f["name"]),
+                                           F.try_element_at(raw, f["name"]), f["type"]), F.lit(False))))
     first_bad = F.get(failing, 0)
     error = (F.when(~declared, "undeclared_dataset")
              .when(payload.isNull(), "not_json")
@@ -86,7 +110,8 @@ def check_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``records`` has ``dataset_name``, ``dataset_version`` and ``data``; the
     catalog gives each declared (name, version) its ``fields``.  The catalog
-    is a definitions table, so it is broadcast.
+    is a definitions table, bounded by the number of declared datasets, so it
+    is broadcast and the records are never shuffled.
     """
     defs = (catalog.select(F.col("name").alias("dataset_name"), F.col("version").alias("dataset_version"),
                            "fields")
@@ -95,9 +120,10 @@ def check_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
     joined = records.join(F.broadcast(defs), ["dataset_name", "dataset_version"], "left")
     declared = F.coalesce(F.col("_declared"), F.lit(False))
     checked = (joined.withColumn("payload", parse_payload("data"))
-               .withColumn("_check", payload_error(F.col("payload"), F.col("fields"), declared)))
+               .withColumn("_raw", parse_raw("data"))
+               .withColumn("_check", payload_error(F.col("payload"), F.col("_raw"), F.col("fields"), declared)))
     return (checked.withColumn("error", F.col("_check.error")).withColumn("field", F.col("_check.field"))
-            .drop("_check", "_declared"))
+            .drop("_check", "_declared", "_raw"))
 
 
 def valid_records(records: DataFrame, catalog: DataFrame, name: str, version: str) -> DataFrame:
@@ -135,13 +161,13 @@ def json_type_of(v: Column, raw: Column) -> Column:
     fraction or exponent, whatever its size.
     """
     t = variant_type(v)
-    numeric = (t == "BIGINT") | t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT")
+    numeric = _numeric(t)
     return (F.when(t == "STRING", "string")
             .when(t == "BOOLEAN", "boolean")
             .when(t == "VOID", "null")
             .when(t.startswith("ARRAY"), "array")
             .when(t.startswith("OBJECT"), "object")
-            .when(numeric & raw.rlike(r"^-?[0-9]+$"), "integer")
+            .when(numeric & raw.rlike(NUMERIC_TEXT_INTEGER), "integer")
             .when(numeric, "number"))
 
 

@@ -101,3 +101,12 @@ def definition(catalog: DataFrame, name: str, version: str):
 
 class DatasetNotFound(LookupError):
     """The dataset version is not declared."""
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, or an empty frame of ``schema`` when nothing was ever written there."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
