@@ -16,14 +16,17 @@ def data_dir(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
-def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of a DuckDB statement, with NULL and NaN kept apart."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW \"{t}\" AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
 
 
 def _norm(v):
@@ -51,11 +54,9 @@ def _norm(v):
     return v
 
 
-def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in frame[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=repr)
+def rows_of(names: list[str], rows: list[tuple], columns: list[str]) -> list[tuple]:
+    idx = [names.index(c) for c in columns]
+    return sorted((tuple(_norm(r[i]) for i in idx) for r in rows), key=repr)
 
 
 def spark_rows(df, columns: list[str]) -> list[tuple]:
@@ -68,7 +69,7 @@ def spark_rows(df, columns: list[str]) -> list[tuple]:
 def assert_same(spark_df, folder: str, sql: str) -> int:
     """Assert that ``spark_df`` and the DuckDB result hold the same multiset of rows."""
     columns = spark_df.columns
-    expected = rows_of(duckdb_frame(folder, sql), columns)
+    expected = rows_of(*duckdb_rows(folder, sql), columns)
     got = spark_rows(spark_df, columns)
     if got != expected:
         missing = [r for r in expected if r not in set(got)][:5]
