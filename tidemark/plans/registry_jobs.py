@@ -94,8 +94,13 @@ def dependency_levels(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     work_dir(spark)
     t = Tables(spark, folder)
-    defs = _defs(t).select(*NODE)
-    edges = _links(t).select(*NODE, "dep_name", "dep_version")
+    return build_levels(t.dataset_catalog, t.dataset_links)
+
+
+def build_levels(catalog: DataFrame, links: DataFrame) -> DataFrame:
+    """``name, version, level`` of every declared dataset (see :func:`dependency_levels`)."""
+    defs = catalog.dropDuplicates(NODE).select(*NODE)
+    edges = links.select(*NODE, "dep_name", "dep_version").distinct()
     n_defs = defs.count()
     levels = defs.join(edges.select(*NODE).distinct(), NODE, "left_anti").withColumn("level", F.lit(0))
     size = levels.count()
@@ -126,16 +131,23 @@ def required_ranges(spark: SparkSession, folder: str, name: str = "eq-signal", v
     configure(spark)
     work_dir(spark)
     t = Tables(spark, folder)
-    d = stored.definition(t.dataset_catalog, name, version)
+    return closure_ranges(spark, t.dataset_catalog, t.dataset_links, name, version, start, end)
+
+
+def closure_ranges(spark: SparkSession, catalog: DataFrame, links: DataFrame, name: str, version: str,
+                   start, end) -> DataFrame:
+    """``name, version, range_start, range_end`` of every dataset a target needs (see :func:`required_ranges`)."""
+    d = stored.definition(catalog, name, version)
     start, end = tf.to_datetime(start), tf.to_datetime(end)
     lo = max(start, tf.to_datetime(d["start_date"]))
     if end < tf.to_datetime(d["start_date"]):
         raise ValueError(f"{name} {version} starts on {d['start_date']}; the range ends on {end}")
-    defs = _defs(t)
+    defs = catalog.dropDuplicates(NODE)
     n_defs = defs.count()
     starts = defs.select(F.col("name").alias("dep_name"), F.col("version").alias("dep_version"),
                          F.col("start_date").cast("timestamp_ntz").alias("_dep_start"))
-    edges = (_links(t).join(starts, ["dep_name", "dep_version"])
+    edges = (links.select(*NODE, "dep_name", "dep_version", "lookback").distinct()
+             .join(starts, ["dep_name", "dep_version"])
              .withColumn("_off", tf.lookback_offset_col("lookback")))
     ranges = spark.createDataFrame([(name, version, lo, end)],
                                    "name string, version string, range_start timestamp_ntz, range_end timestamp_ntz")
