@@ -36,6 +36,11 @@ def row_schema(fields: list[tuple[str, str]]) -> T.StructType:
         + [T.StructField("created_at", T.TimestampNTZType())])
 
 
+def stored_schema(fields: list[tuple[str, str]]) -> T.StructType:
+    """Stored columns plus the ``period`` partition column (text, so it is never re-typed on read)."""
+    return T.StructType(row_schema(fields).fields + [T.StructField("period", T.StringType())])
+
+
 def period_of(ts, daily: bool):
     """Partition value of an instant: its month for daily steps, its day for finer ones."""
     return F.date_format(ts, "yyyy-MM" if daily else "yyyy-MM-dd")
@@ -62,12 +67,10 @@ class DatasetStore:
         A dataset never written reads as an empty frame of its declared
         schema.  A range also filters on ``period``, which prunes partitions.
         """
-        schema = row_schema(fields)
         path = self.path(name, version)
         if not self._exists(path):
-            return self.spark.createDataFrame([], schema)
-        full = T.StructType(schema.fields + [T.StructField("period", T.StringType())])
-        df = self.spark.read.schema(full).parquet(path)
+            return self.spark.createDataFrame([], row_schema(fields))
+        df = self.spark.read.schema(stored_schema(fields)).parquet(path)
         if start is not None:
             lo, hi = tf.to_datetime(start), tf.to_datetime(end)
             fmt = "%Y-%m" if daily else "%Y-%m-%d"
@@ -101,19 +104,16 @@ class DatasetStore:
                 return summary
             raise NoRowsInRange(f"{name} {version} has no rows in [{lo}, {hi}]")
         periods = [r["p"] for r in hit.select(period_of(F.col("timestamp"), daily).alias("p")).distinct().collect()]
-        full = self.spark.read.parquet(self.path(name, version)).where(F.col("period").isin(*periods))
+        full = (self.spark.read.schema(stored_schema(fields)).parquet(self.path(name, version))
+                .where(F.col("period").isin(*periods)))
         survivors = full.where(~F.col("timestamp").between(tf.ts_lit(lo), tf.ts_lit(hi)))
         survivors.write.mode("errorifexists").partitionBy("period").parquet(scratch)
         staged = self.spark.read.schema(full.schema).parquet(scratch) if self._exists(scratch) else None
         kept = set()
         if staged is not None:
             kept = {r["period"] for r in staged.select("period").distinct().collect()}
-            previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            try:
-                staged.write.mode("overwrite").partitionBy("period").parquet(self.path(name, version))
-            finally:
-                self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("period").parquet(self.path(name, version)))
         empty = self.spark.createDataFrame([], row_schema(fields))
         for p in periods:
             if p not in kept:
