@@ -21,14 +21,6 @@ NODE = ["name", "version"]
 STEP_ORDER = {"1s": 1, "1m": 2, "1h": 3, "1d": 4}
 
 
-def _links(t: Tables) -> DataFrame:
-    return t.dataset_links.select(*NODE, "dep_name", "dep_version", "lookback").distinct()
-
-
-def _defs(t: Tables) -> DataFrame:
-    return t.dataset_catalog.dropDuplicates(NODE)
-
-
 def reachable(links: DataFrame, max_rounds: int) -> DataFrame:
     """``(name, version, dep_name, dep_version)`` for every dataset reachable through one or more links."""
     edges = links.select(*NODE, "dep_name", "dep_version").distinct()
@@ -49,9 +41,15 @@ def reachable(links: DataFrame, max_rounds: int) -> DataFrame:
 def registry_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Every violation of the registry rules, each ``(name, version, rule, dep_name)`` once."""
     configure(spark)
-    work_dir(spark)
     t = Tables(spark, folder)
-    defs, links = _defs(t), _links(t)
+    return check_registry(spark, t.dataset_catalog, t.dataset_links, t.custom_sessions)
+
+
+def check_registry(spark: SparkSession, catalog: DataFrame, links: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Violations of the registry rules in a definitions table, its links and the user calendars."""
+    work_dir(spark)
+    defs = catalog.dropDuplicates(NODE)
+    links = links.select(*NODE, "dep_name", "dep_version", "lookback").distinct()
     n_defs = defs.count()
     dep_defs = defs.select(F.col("name").alias("dep_name"), F.col("version").alias("dep_version"),
                            F.col("granularity").alias("dep_granularity"), F.col("start_date").alias("dep_start"))
@@ -65,7 +63,7 @@ def registry_checks(spark: SparkSession, folder: str) -> DataFrame:
     reach = reachable(links, n_defs + 1)
     cycles = (reach.where((F.col("name") == F.col("dep_name")) & (F.col("version") == F.col("dep_version")))
               .select(*NODE).distinct())
-    known_cals = (t.custom_sessions.select("calendar").distinct()
+    known_cals = (sessions.select("calendar").distinct()
                   .unionByName(spark.createDataFrame([(c,) for c in cal.BUILTIN_CALENDARS], "calendar string")))
     unknown_cal = defs.join(known_cals, "calendar", "left_anti")
     bad_gran = defs.where(~F.col("granularity").isin(*tf.GRANULARITIES))
@@ -99,6 +97,7 @@ def dependency_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_levels(catalog: DataFrame, links: DataFrame) -> DataFrame:
     """``name, version, level`` of every declared dataset (see :func:`dependency_levels`)."""
+    work_dir(catalog.sparkSession)
     defs = catalog.dropDuplicates(NODE).select(*NODE)
     edges = links.select(*NODE, "dep_name", "dep_version").distinct()
     n_defs = defs.count()
@@ -137,6 +136,7 @@ def required_ranges(spark: SparkSession, folder: str, name: str = "eq-signal", v
 def closure_ranges(spark: SparkSession, catalog: DataFrame, links: DataFrame, name: str, version: str,
                    start, end) -> DataFrame:
     """``name, version, range_start, range_end`` of every dataset a target needs (see :func:`required_ranges`)."""
+    work_dir(spark)
     d = stored.definition(catalog, name, version)
     start, end = tf.to_datetime(start), tf.to_datetime(end)
     lo = max(start, tf.to_datetime(d["start_date"]))
