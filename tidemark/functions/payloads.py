@@ -53,6 +53,18 @@ def parse_raw(data: Column | str) -> Column:
     return F.when(is_json_object(c), F.from_json(c, RAW_MAP))
 
 
+def with_parsed(df: DataFrame, data: str = "data") -> DataFrame:
+    """Add ``payload`` (key to VARIANT) and ``_raw`` (key to JSON text), each parsed once per row.
+
+    The optimizer may copy an expression into every place that uses it, and
+    the checks use the parsed maps many times per row (once per declared
+    field and rule).  Producing them with a one-row generator keeps them a
+    single computed column, so the text is parsed once.
+    """
+    parsed = F.struct(parse_payload(data).alias("payload"), parse_raw(data).alias("_raw"))
+    return df.select("*", F.inline(F.array(parsed)))
+
+
 def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -119,9 +131,8 @@ def check_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
             .withColumn("_declared", F.lit(True)))
     joined = records.join(F.broadcast(defs), ["dataset_name", "dataset_version"], "left")
     declared = F.coalesce(F.col("_declared"), F.lit(False))
-    checked = (joined.withColumn("payload", parse_payload("data"))
-               .withColumn("_raw", parse_raw("data"))
-               .withColumn("_check", payload_error(F.col("payload"), F.col("_raw"), F.col("fields"), declared)))
+    checked = with_parsed(joined).withColumn(
+        "_check", payload_error(F.col("payload"), F.col("_raw"), F.col("fields"), declared))
     return (checked.withColumn("error", F.col("_check.error")).withColumn("field", F.col("_check.field"))
             .drop("_check", "_declared", "_raw"))
 

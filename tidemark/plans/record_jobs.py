@@ -81,8 +81,8 @@ def payload_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """
     configure(spark)
     records = Tables(spark, folder).series_rows
-    parsed = records.select("dataset_name", "dataset_version", pl.parse_payload("data").alias("m"),
-                            pl.parse_raw("data").alias("r"))
+    parsed = (pl.with_parsed(records.select("dataset_name", "dataset_version", "data"))
+              .withColumnRenamed("payload", "m").withColumnRenamed("_raw", "r"))
     entries = parsed.select(
         "dataset_name", "dataset_version",
         F.when(F.col("m").isNull(), F.array(F.struct(F.lit(None).cast("string").alias("key"),
