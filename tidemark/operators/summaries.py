@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import calendars as cal
 from tidemark.functions import timefns as tf
+from tidemark.session import work_dir
 
 KEY = ["dataset_name", "dataset_version"]
 
@@ -29,7 +30,10 @@ def catalog_grids(spark: SparkSession, catalog: DataFrame, start, end, closures:
     """``dataset_name, dataset_version, timestamp`` of every declared dataset's grid in ``[start, end]``.
 
     With ``clamp_to_start_date`` each grid starts at ``max(start, start_date)``.
-    A grid anchored after ``end`` is empty.
+    A grid anchored after ``end`` is empty.  The grids are checkpointed to the
+    shared folder: their size is set by the calendars, and as one materialized
+    table a later join against stored rows reads the stored table once instead
+    of once per declared dataset.
     """
     start, end = tf.to_datetime(start), tf.to_datetime(end)
     parts = []
@@ -42,7 +46,8 @@ def catalog_grids(spark: SparkSession, catalog: DataFrame, start, end, closures:
                                  F.lit(d["version"]).alias("dataset_version"), "timestamp"))
     if not parts:
         return spark.createDataFrame([], "dataset_name string, dataset_version string, timestamp timestamp_ntz")
-    return reduce(DataFrame.unionByName, parts)
+    work_dir(spark)
+    return reduce(DataFrame.unionByName, parts).checkpoint()
 
 
 def existing_timestamps(stored: DataFrame, start, end) -> DataFrame:
