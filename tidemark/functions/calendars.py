@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import timefns as tf
+from tidemark.session import bounded_broadcast
 
 EVERYDAY = "everyday"
 WEEKDAY = "weekday"
@@ -84,7 +85,7 @@ def session_days(spark: SparkSession, closures: DataFrame, calendar: str = NYSE_
     n_days = (vt - vf).days + 1
     days = spark.range(n_days).select(F.date_add(F.lit(vf), F.col("id").cast("int")).alias("date"))
     closed = closed_dates(closures, calendar).withColumn("closed", F.lit(True))
-    flagged = (days.join(F.broadcast(closed), "date", "left")
+    flagged = (days.join(bounded_broadcast(closed), "date", "left")
                .withColumn("is_open", ~F.dayofweek("date").isin(1, 7) & F.col("closed").isNull()))
     following = Window.orderBy("date").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     return flagged.select(
@@ -122,7 +123,7 @@ def filter_open(df: DataFrame, ts_col: str, calendar: str, closures: DataFrame |
         check_within_validity(span["lo"], span["hi"], closures)
         cand = df.where(is_open_simple(ts_col, WEEKDAY)).withColumn("_date", F.col(ts_col).cast("date"))
         closed = closed_dates(closures).withColumnRenamed("date", "_date")
-        return cand.join(F.broadcast(closed), "_date", "left_anti").drop("_date")
+        return cand.join(bounded_broadcast(closed), "_date", "left_anti").drop("_date")
     if sessions is None:
         raise ValueError(f"user calendar {calendar!r} needs the sessions table")
     own = (sessions.where(F.col("calendar") == calendar)
@@ -146,6 +147,7 @@ def next_open(spark: SparkSession, df: DataFrame, ts_col: str, calendar: str,
     if calendar == WEEKDAY:
         return df.withColumn(out_col, weekday_next_open(ts_col))
     if calendar == NYSE_DAILY:
+        # One row per day of the closures' validity: bounded by the calendar definition.
         days = F.broadcast(session_days(spark, closures).select(
             F.col("date").alias("_wk_date"), F.col("next_open_date").alias("_nod")))
         out = (df.withColumn("_wk_date", weekday_next_open(ts_col).cast("date"))

@@ -23,6 +23,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
+from tidemark.session import bounded_broadcast
 from pyspark.sql import types as T
 
 PAYLOAD_MAP = "map<string,variant>"
@@ -129,7 +131,7 @@ def check_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
                            "fields")
             .dropDuplicates(["dataset_name", "dataset_version"])
             .withColumn("_declared", F.lit(True)))
-    joined = records.join(F.broadcast(defs), ["dataset_name", "dataset_version"], "left")
+    joined = records.join(bounded_broadcast(defs), ["dataset_name", "dataset_version"], "left")
     declared = F.coalesce(F.col("_declared"), F.lit(False))
     checked = with_parsed(joined).withColumn(
         "_check", payload_error(F.col("payload"), F.col("_raw"), F.col("fields"), declared))

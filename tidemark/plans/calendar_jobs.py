@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import calendars as cal
 from tidemark.functions import timefns as tf
-from tidemark.session import configure
+from tidemark.session import bounded_broadcast, configure
 from tidemark.sources.tables import Tables
 
 # The grids a calendar report covers: (calendar, step).
@@ -117,7 +117,7 @@ def clamp_start_date(spark: SparkSession, folder: str) -> DataFrame:
     """Stored records of declared datasets at or after their dataset's start date."""
     configure(spark)
     t = Tables(spark, folder)
-    starts = F.broadcast(t.dataset_catalog.select(
+    starts = bounded_broadcast(t.dataset_catalog.select(
         F.col("name").alias("dataset_name"), F.col("version").alias("dataset_version"),
         F.col("start_date").cast("timestamp_ntz").alias("_start")).distinct())
     return (t.series_rows.select("id", "dataset_name", "dataset_version", "timestamp")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import calendars as cal
 from tidemark.functions import timefns as tf
-from tidemark.session import configure, fresh_path
+from tidemark.session import bounded_broadcast, configure, fresh_path
 from tidemark.sources import stored, ticks
 from tidemark.sources.synthetic import synthetic_bars
 from tidemark.sources.tables import Tables
@@ -62,12 +62,12 @@ def off_grid_rows(spark: SparkSession, folder: str) -> DataFrame:
     """
     configure(spark)
     t = Tables(spark, folder)
-    defs = F.broadcast(t.dataset_catalog.dropDuplicates(["name", "version"]).select(
+    defs = bounded_broadcast(t.dataset_catalog.dropDuplicates(["name", "version"]).select(
         F.col("name").alias("dataset_name"), F.col("version").alias("dataset_version"), "calendar",
         tf.step_seconds_col("granularity").alias("_step"), F.col("start_date").cast("timestamp_ntz").alias("_start")))
-    closed = F.broadcast(cal.closed_dates(t.market_closures).select(F.col("date").alias("_date"),
+    closed = bounded_broadcast(cal.closed_dates(t.market_closures).select(F.col("date").alias("_date"),
                                                                     F.lit(True).alias("_closed")))
-    sessions = F.broadcast(t.custom_sessions.select("calendar", F.col("session_ts").alias("timestamp"))
+    sessions = bounded_broadcast(t.custom_sessions.select("calendar", F.col("session_ts").alias("timestamp"))
                            .distinct().withColumn("_session", F.lit(True)))
     rows = (stored.stored_instants(t.daily_bars, t.series_rows)
             .groupBy(*KEY, "timestamp").agg(F.count(F.lit(1)).alias("rows"))
@@ -149,7 +149,7 @@ def request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Classify each request: missing bounds, bad version, bad times, unknown dataset, or accepted."""
     configure(spark)
     t = Tables(spark, folder)
-    declared = F.broadcast(t.dataset_catalog.select(
+    declared = bounded_broadcast(t.dataset_catalog.select(
         F.col("name").alias("dataset_name"), F.col("version").alias("_version")).distinct()
         .withColumn("_declared", F.lit(True)))
     req = (t.build_requests

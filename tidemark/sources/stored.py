@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import timefns as tf
+from tidemark.session import BROADCAST_ROW_LIMIT
 
 DAILY_BARS = "eq-daily-ohlc"
 # Datasets whose rows are kept in a typed table rather than as JSON records.
@@ -48,7 +49,9 @@ def scan_timestamps(spark: SparkSession, df: DataFrame, name: str, version: str,
         values = sorted({tf.to_datetime(v) for v in instants})
         if not values:
             return of_version(df, name, version).limit(0)
-        wanted = F.broadcast(spark.createDataFrame([(v,) for v in values], "_at timestamp_ntz"))
+        wanted = spark.createDataFrame([(v,) for v in values], "_at timestamp_ntz")
+        if len(values) <= BROADCAST_ROW_LIMIT:
+            wanted = F.broadcast(wanted)
     return of_version(df, name, version).join(wanted, F.col("timestamp") == F.col("_at"), "left_semi")
 
 
