@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import timefns as tf
+from tidemark.session import bounded_broadcast
 from tidemark.operators.windows import window_targets
 
 __all__ = ["window_targets", "dependency_join", "lookback_pairs", "collect_window", "window_gaps",
@@ -26,8 +27,12 @@ __all__ = ["window_targets", "dependency_join", "lookback_pairs", "collect_windo
 
 
 def dependency_join(grid: DataFrame, dep: DataFrame) -> DataFrame:
-    """Dependency rows at exactly each grid instant (inner equi join); repeated rows stay."""
-    return grid.select("timestamp").join(dep, "timestamp", "inner")
+    """Dependency rows at exactly each grid instant (inner equi join); repeated rows stay.
+
+    The grid is sized by its calendar, so it is broadcast once its row count
+    is checked, and the dependency rows are never shuffled by instant.
+    """
+    return dep.join(bounded_broadcast(grid.select("timestamp")), "timestamp", "inner")
 
 
 def lookback_pairs(grid: DataFrame | None, dep: DataFrame, anchor, step_seconds: int, offset_seconds: int,
@@ -42,7 +47,7 @@ def lookback_pairs(grid: DataFrame | None, dep: DataFrame, anchor, step_seconds:
     pairs = window_targets(dep.withColumnRenamed("timestamp", "dep_timestamp"), "dep_timestamp",
                            anchor, step_seconds, offset_seconds, end)
     if grid is not None:
-        pairs = pairs.join(grid.select("timestamp"), "timestamp", "left_semi")
+        pairs = pairs.join(bounded_broadcast(grid.select("timestamp")), "timestamp", "left_semi")
     return pairs
 
 

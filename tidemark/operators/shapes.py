@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import work_dir
+
 ROW_FIELDS = ("row_idx", "ticker", "open", "high", "low", "close")
 
 
@@ -34,17 +36,27 @@ def flatten_rows(nested: DataFrame) -> DataFrame:
 def with_position(rows: DataFrame, order: list[str]) -> DataFrame:
     """Add ``position``: the 0-based place of each row in the order ``timestamp, *order``.
 
-    A global row number would put every row in one task.  Instead the rows
-    are counted per instant, the (much smaller) per-instant counts are turned
-    into starting offsets, and each row adds its rank within its instant.
+    The rows are range-partitioned and sorted on every ordering column, so an
+    instant holding a large share of the rows is split across partitions
+    rather than sorted in one task.  Each row's place is its index within its
+    sorted partition plus the number of rows in the partitions before it; the
+    per-partition counts are one row per partition.  The numbered rows are
+    checkpointed so that the numbering and the counts come from one
+    evaluation of the sort.
     """
-    counts = rows.groupBy("timestamp").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("timestamp", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("timestamp").orderBy(*order)
-    return (rows.join(offsets, "timestamp")
-            .withColumn("position", (F.col("_offset") + F.row_number().over(within) - 1).cast("bigint"))
-            .drop("_offset"))
+    work_dir(rows.sparkSession)
+    keys = ["timestamp", *order]
+    numbered = (rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                .withColumn("_part", F.spark_partition_id())
+                .withColumn("_seq", F.monotonically_increasing_id())
+                .checkpoint())
+    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition of the sort: bounded by the partition count.
+    return (numbered.join(F.broadcast(offsets), "_part")
+            .withColumn("position", (F.col("_offset") + F.col("_seq") - F.col("_first")).cast("bigint"))
+            .drop("_part", "_seq", "_first", "_offset"))
 
 
 def newest_page(rows: DataFrame, page: int, size: int = 50) -> DataFrame:
