@@ -139,3 +139,14 @@ def test_emptied_period_reads_as_empty(spark, world, tmp_path):
     report = bf.delete_range(spark, store, catalog, "bars", "1", "2024-01-01", "2024-01-31").first()
     assert report["rows_deleted"] == 12
     assert store.read("bars", "1", list(BAR)).count() == 0
+
+
+def test_filling_in_pieces_equals_filling_at_once(spark, world, tmp_path):
+    catalog, links, sources, defs = world
+    whole, parts = fresh_store(spark, tmp_path, "w"), fresh_store(spark, tmp_path, "pc")
+    bf.backfill(spark, whole, defs[("bars", "1")], [], sources, "2024-01-01", "2024-01-06")
+    bf.backfill(spark, parts, defs[("bars", "1")], [], sources, "2024-01-04", "2024-01-06")
+    bf.backfill(spark, parts, defs[("bars", "1")], [], sources, "2024-01-01", "2024-01-06")
+    cols = ["timestamp", "row_idx", "ticker", "open", "high", "low", "close"]
+    assert sorted(map(tuple, whole.read("bars", "1", list(BAR)).select(*cols).collect())) == \
+        sorted(map(tuple, parts.read("bars", "1", list(BAR)).select(*cols).collect()))

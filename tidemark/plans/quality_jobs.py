@@ -180,6 +180,25 @@ def synthetic_multi_ohlc(spark: SparkSession, folder: str, start="2024-01-01", e
     return ticks.number_tickers(bars).select("timestamp", "row_idx", "ticker", "open", "high", "low", "close")
 
 
+def synthetic_ohlc(spark: SparkSession, folder: str, ticker: str | None = None) -> DataFrame:
+    """Repeatable synthetic bars of one symbol at every everyday midnight its tick feed spans.
+
+    Without ``ticker`` the symbol with the most prints is used.  The span is
+    the first to the last trade date of that symbol, so the series grows with
+    the feed; each bar is a pure function of ticker and instant.
+    """
+    configure(spark)
+    ticks = Tables(spark, folder).trade_ticks
+    if ticker is None:
+        ticker = ticks.groupBy("ticker").count().orderBy(F.desc("count"), "ticker").first()["ticker"]
+    span = ticks.where(F.col("ticker") == ticker).agg(F.min(tf.day_start("ts")).alias("lo"),
+                                                      F.max(tf.day_start("ts")).alias("hi"))
+    grid = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("timestamp"),
+                       F.lit(ticker).alias("ticker"))
+    return synthetic_bars(grid).select("timestamp", F.lit(0).alias("row_idx"), "ticker", "open", "high", "low",
+                                       "close")
+
+
 # DuckDB statements of the same results, used as tests of the Spark plans.
 
 TICKER_GAPS_SQL = """
