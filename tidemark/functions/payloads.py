@@ -60,11 +60,15 @@ def with_parsed(df: DataFrame, data: str = "data") -> DataFrame:
 
     The optimizer may copy an expression into every place that uses it, and
     the checks use the parsed maps many times per row (once per declared
-    field and rule).  Producing them with a one-row generator keeps them a
-    single computed column, so the text is parsed once.
+    field and rule).  Producing them with one-row generators keeps each a
+    single computed column: the strict parse runs once, and the two maps are
+    read only from texts that passed it.
     """
-    parsed = F.struct(parse_payload(data).alias("payload"), parse_raw(data).alias("_raw"))
-    return df.select("*", F.inline(F.array(parsed)))
+    strict = df.select("*", F.inline(F.array(F.struct(F.try_parse_json(data).alias("_v")))))
+    ok = F.coalesce(F.col("_v").isNotNull() & F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
+    maps = F.struct(F.when(ok, F.from_json(data, PAYLOAD_MAP)).alias("payload"),
+                    F.when(ok, F.from_json(data, RAW_MAP)).alias("_raw"))
+    return strict.select("*", F.inline(F.array(maps))).drop("_v")
 
 
 def variant_type(v: Column) -> Column:

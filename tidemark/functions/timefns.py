@@ -143,17 +143,6 @@ def format_iso(ts: Column | str) -> Column:
     return F.when(c.isNotNull(), F.when(frac == "000000", base).otherwise(F.concat(base, F.lit("."), frac)))
 
 
-def round_half_up_2(mean_decimal: Column) -> Column:
-    """Round a decimal to cents, half away from zero, and return a double."""
-    return F.round(mean_decimal, 2).cast("double")
-
-
-def exact_decimal(x: Column | str) -> Column:
-    """A double price as an exact decimal of its shortest text; NaN and infinities become null."""
-    c = col_of(x)
-    return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c.cast("decimal(30,10)"))
-
-
 def floor_to_step(ts: Column | str, step_seconds: int) -> Column:
     """The instant rounded down to a whole number of steps since the epoch."""
     step = step_seconds * MICROS_PER_SECOND

@@ -73,12 +73,6 @@ def all_stored_instants(daily_bars: DataFrame, series_rows: DataFrame) -> DataFr
     return daily_bars.select(*cols).unionByName(series_rows.select(*cols))
 
 
-def existing_timestamps(stored: DataFrame, start, end) -> DataFrame:
-    """Distinct stored instants per dataset version within ``[start, end]``."""
-    return (stored.where(F.col("timestamp").between(tf.ts_lit(start), tf.ts_lit(end)))
-            .select("dataset_name", "dataset_version", "timestamp").distinct())
-
-
 def at_midnight(df: DataFrame) -> DataFrame:
     """Rows stored at an exact midnight; off-grid instants are left out."""
     return df.where(tf.is_midnight("timestamp"))
