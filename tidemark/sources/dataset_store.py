@@ -79,8 +79,12 @@ class DatasetStore:
         return df.drop("period")
 
     def append(self, name: str, version: str, rows: DataFrame, daily: bool = True) -> None:
-        """Append ``rows`` (stored columns) in one write job; no existing row is changed."""
-        (rows.withColumn("period", period_of(F.col("timestamp"), daily))
+        """Append ``rows`` (stored columns) in one write job; no existing row is changed.
+
+        Rows are rebalanced on ``period`` first, so each period is written by
+        few tasks (few files) while adaptive execution still splits a large one.
+        """
+        (rows.withColumn("period", period_of(F.col("timestamp"), daily)).hint("rebalance", "period")
          .write.mode("append").partitionBy("period").parquet(self.path(name, version)))
 
     def delete_range(self, name: str, version: str, fields: list[tuple[str, str]], start, end,
