@@ -28,7 +28,7 @@ def test_everyday_only_exact_midnight_is_open(spark):
     assert got == [D(2024, 1, 1)]
 
 
-@pytest.mark.parametrize("calendar,start,expected", [
+NEXT_OPEN_CASES = [
     ("everyday", D(2024, 1, 1, 0, 0, 1), D(2024, 1, 2)),
     ("weekday", D(2024, 1, 5, 9, 30), D(2024, 1, 8)),
     ("weekday", D(2024, 1, 6), D(2024, 1, 8)),
@@ -38,12 +38,24 @@ def test_everyday_only_exact_midnight_is_open(spark):
     ("nyse-daily", D(2024, 1, 1), D(2024, 1, 2)),
     ("nyse-daily", D(2024, 1, 2, 9, 30), D(2024, 1, 3)),
     ("nyse-daily", D(2024, 1, 12, 17), D(2024, 1, 16)),
-])
+]
+
+
+@pytest.mark.parametrize("calendar,start,expected", NEXT_OPEN_CASES)
 def test_next_open(spark, closures, calendar, start, expected):
     out = cal.next_open(spark, instants(spark, [start]), "timestamp", calendar, closures)
     assert out.first()["next_open"] == expected
 
 
+@pytest.mark.parametrize("calendar,start,expected", NEXT_OPEN_CASES)
+def test_grid_anchor_agrees_with_next_open(spark, closures, calendar, start, expected):
+    assert cal.first_open_at_or_after(spark, start, calendar, closures) == expected
+
+
+def test_exchange_anchor_past_validity_is_none(spark, closures):
+    assert cal.first_open_at_or_after(spark, D(2024, 12, 31, 1), "nyse-daily", closures) is None
+
+
 def test_nyse_closed_days(spark, closures):
     cases = [D(2024, 1, 2), D(2024, 1, 6), D(2024, 1, 7), D(2024, 1, 1), D(2024, 1, 15), D(2024, 7, 4),
              D(2024, 12, 25), D(2024, 1, 2, 9, 30)]

@@ -106,7 +106,7 @@ def is_open_simple(ts: Column | str, calendar: str) -> Column:
 
 
 def filter_open(df: DataFrame, ts_col: str, calendar: str, closures: DataFrame | None = None,
-                sessions: DataFrame | None = None) -> DataFrame:
+                sessions: DataFrame | None = None, span_checked: bool = False) -> DataFrame:
     """Keep the rows of ``df`` whose instant ``ts_col`` is open in ``calendar``.
 
     ``nyse-daily`` fails when a candidate date lies outside the closures'
@@ -118,9 +118,10 @@ def filter_open(df: DataFrame, ts_col: str, calendar: str, closures: DataFrame |
     if calendar == NYSE_DAILY:
         if closures is None:
             raise ValueError("nyse-daily needs the closures table")
-        span = df.agg(F.min(F.col(ts_col).cast("date")).alias("lo"),
-                      F.max(F.col(ts_col).cast("date")).alias("hi")).first()
-        check_within_validity(span["lo"], span["hi"], closures)
+        if not span_checked:
+            span = df.agg(F.min(F.col(ts_col).cast("date")).alias("lo"),
+                          F.max(F.col(ts_col).cast("date")).alias("hi")).first()
+            check_within_validity(span["lo"], span["hi"], closures)
         cand = df.where(is_open_simple(ts_col, WEEKDAY)).withColumn("_date", F.col(ts_col).cast("date"))
         closed = closed_dates(closures).withColumnRenamed("date", "_date")
         return cand.join(bounded_broadcast(closed), "_date", "left_anti").drop("_date")
@@ -156,20 +157,43 @@ def next_open(spark: SparkSession, df: DataFrame, ts_col: str, calendar: str,
     raise ValueError(f"next_open over a frame is defined for the built-in calendars, not {calendar!r}")
 
 
+def _closures_of(closures: DataFrame, calendar: str = NYSE_DAILY) -> tuple[dt.date, dt.date, set[dt.date]]:
+    """Validity range and closed dates of one calendar, read from its (small) definitions table."""
+    rows = closures.where(F.col("calendar") == calendar).select("closed_date", "valid_from", "valid_to").collect()
+    if not rows:
+        raise CalendarRangeError(f"no closures are known for {calendar!r}")
+    return (min(r["valid_from"] for r in rows), max(r["valid_to"] for r in rows),
+            {r["closed_date"] for r in rows})
+
+
 def first_open_at_or_after(spark: SparkSession, instant: dt.datetime, calendar: str,
                            closures: DataFrame | None = None,
                            sessions: DataFrame | None = None) -> dt.datetime | None:
-    """Scalar next open instant, used to anchor a grid."""
-    one = spark.range(1).select(tf.ts_lit(instant).alias("t"))
-    if calendar == NYSE_DAILY:
-        vf, vt = closure_validity(closures)
-        if instant.date() < vf:
-            raise CalendarRangeError(f"nyse-daily closures start at {vf}; {instant} requested")
-    if calendar not in BUILTIN_CALENDARS:
-        row = (sessions.where((F.col("calendar") == calendar) & (F.col("session_ts") >= tf.ts_lit(instant)))
-               .agg(F.min("session_ts").alias("n")).first())
-        return row["n"]
-    return next_open(spark, one, "t", calendar, closures, sessions).first()["next_open"]
+    """Scalar next open instant, used to anchor a grid.
+
+    Built-in calendars are plain date arithmetic; the exchange calendar walks
+    forward past weekends and listed closures and gives None past the end of
+    the closures' validity.  A user calendar takes its first session at or
+    after the instant.
+    """
+    if calendar == ALWAYS_OPEN:
+        return instant
+    if calendar in MIDNIGHT_CALENDARS:
+        midnight = dt.datetime(instant.year, instant.month, instant.day)
+        day = midnight if instant == midnight else midnight + dt.timedelta(days=1)
+        if calendar == EVERYDAY:
+            return day
+        if calendar == WEEKDAY:
+            return day + dt.timedelta(days={5: 2, 6: 1}.get(day.weekday(), 0))
+        valid_from, valid_to, closed = _closures_of(closures)
+        if instant.date() < valid_from:
+            raise CalendarRangeError(f"nyse-daily closures start at {valid_from}; {instant} requested")
+        while day.weekday() >= 5 or day.date() in closed:
+            day += dt.timedelta(days=1)
+        return day if day.date() <= valid_to else None
+    row = (sessions.where((F.col("calendar") == calendar) & (F.col("session_ts") >= tf.ts_lit(instant)))
+           .agg(F.min("session_ts").alias("n")).first())
+    return row["n"]
 
 
 def calendar_grid(spark: SparkSession, calendar: str, granularity: str, start, end,
@@ -205,7 +229,7 @@ def calendar_grid(spark: SparkSession, calendar: str, granularity: str, start, e
         return grid
     if calendar == NYSE_DAILY:
         check_within_validity(anchor.date(), end.date(), closures)
-    return filter_open(grid, "timestamp", calendar, closures, sessions)
+    return filter_open(grid, "timestamp", calendar, closures, sessions, span_checked=True)
 
 
 def uniform_grid(spark: SparkSession, anchor: dt.datetime, step_seconds: int, n: int) -> DataFrame:
