@@ -46,3 +46,29 @@ def test_rows_are_checked_and_typed(spark):
 
     with pytest.raises(SchemaViolation):
         run_user_code(grid, wrong, [("ticker", "str"), ("n", "int")], backoff=())
+
+
+def test_fetched_replies_feed_the_close_parsing(spark):
+    from tidemark.plans.user_code import fetch_replies
+    from tidemark.sources.vendor import vendor_closes
+
+    attempts = {}
+
+    def fetch(ticker, date):
+        # Made-up vendor: the first call for AAA is rate limited, BBB has no data, CCC has a text close.
+        attempts[(ticker, date)] = attempts.get((ticker, date), 0) + 1
+        if ticker == "AAA" and attempts[(ticker, date)] == 1:
+            return 429, None
+        if ticker == "BBB":
+            return 200, "[]"
+        close = '" 12.5 "' if ticker == "CCC" else "10"
+        return 200, f'[{{"date": "{date}", "close": {close}}}]'
+
+    days = [dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+    pairs = spark.createDataFrame([(d, t) for d in days for t in ["AAA", "BBB", "CCC"]], "session_date date, ticker string")
+    replies = fetch_replies(pairs, fetch, concurrency=2, backoff=(0, 0))
+    sessions = spark.createDataFrame([(d,) for d in days], "date date")
+    closes, quarantine = vendor_closes(replies, sessions)
+    got = sorted((r["timestamp"].day, r["ticker"], r["close"]) for r in closes.collect())
+    assert got == [(2, "AAA", 10.0), (2, "CCC", 12.5), (3, "AAA", 10.0), (3, "CCC", 12.5)]
+    assert quarantine.count() == 0

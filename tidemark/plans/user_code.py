@@ -138,3 +138,58 @@ def dependent_builder(spark: SparkSession, folder: str, name: str = "eq-signal",
     windows = dependency_jobs.align_dependencies(spark, folder, name, version, start, end)
     return run_user_code(windows, fn, [("ticker", "str"), ("score", "float")], backoff).select(
         "timestamp", F.col("pos").alias("row_idx"), "ticker", "score")
+
+
+# HTTP statuses worth asking again: rate limited, or a server-side failure.
+RETRY_STATUSES = (429, 500, 502, 503, 504)
+
+Fetch = Callable[[str, dt.date], tuple[int, str | None]]
+
+
+def fetch_replies(pairs: DataFrame, fetch: Fetch, concurrency: int, backoff: Sequence[float] = DEFAULT_BACKOFF,
+                  sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Ask a vendor for each ``(session_date, ticker)`` and return its replies as a table.
+
+    ``fetch(ticker, date)`` returns ``(status, body)``.  The pairs are spread
+    over ``concurrency`` partitions, each calling one pair at a time, so at
+    most that many requests are in flight.  A call that raises, or answers a
+    status in :data:`RETRY_STATUSES`, is retried after each wait in
+    ``backoff``; the last answer is kept.  The result has the columns of the
+    vendor replies table, so the close is read by the same JVM-side parsing.
+    """
+    def ask(ticker: str, date: dt.date) -> tuple[int, str | None]:
+        answer = (None, None)
+        for wait in (*backoff, None):
+            try:
+                answer = fetch(ticker, date)
+                if answer[0] not in RETRY_STATUSES:
+                    return answer
+            except Exception:
+                if wait is None:
+                    raise
+            if wait is not None:
+                sleep(wait)
+        return answer
+
+    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = {"ticker": [], "session_date": [], "fetched_at": [], "status": [], "body": []}
+            for row in batch.itertuples(index=False):
+                status, body = ask(row.ticker, row.session_date)
+                out["ticker"].append(row.ticker)
+                out["session_date"].append(row.session_date)
+                out["fetched_at"].append(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+                out["status"].append(status)
+                out["body"].append(body)
+            yield pd.DataFrame({"ticker": pd.Series(out["ticker"], dtype=object),
+                                "session_date": pd.Series(out["session_date"], dtype=object),
+                                "fetched_at": pd.Series(out["fetched_at"], dtype="datetime64[us]"),
+                                "status": pd.Series(out["status"], dtype="int32"),
+                                "body": pd.Series(out["body"], dtype=object)})
+
+    work_dir(pairs.sparkSession)
+    replies = (pairs.select("session_date", "ticker").repartition(concurrency)
+               .mapInPandas(call, "ticker string, session_date date, fetched_at timestamp_ntz, status int, body string")
+               .checkpoint())
+    reply_id = F.xxhash64("ticker", "session_date", "fetched_at")
+    return replies.select(reply_id.alias("reply_id"), "ticker", "session_date", "fetched_at", "status", "body")
