@@ -57,3 +57,56 @@ def test_undeclared_dataset_comes_first(spark):
     catalog = spark.createDataFrame([("x", "1.0.0", [("a", "int")])],
                                     "name string, version string, fields array<struct<name:string,type:string>>")
     assert pl.check_records(records, catalog).first()["error"] == "undeclared_dataset"
+
+
+def python_rules(text, fields):
+    """The payload rules written directly in Python, as a brute-force statement of them."""
+    import json
+    import math
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return ("not_json", None)
+    if not isinstance(obj, dict):
+        return ("not_json", None)
+    names = [n for n, _ in fields]
+    extra = sorted((k for k in obj if k not in names), key=lambda s: s.encode())
+    if extra:
+        return ("unexpected_key", extra[0])
+    for name, kind in fields:
+        if name not in obj:
+            return ("missing_key", name)
+        v = obj[name]
+        ok = {"str": isinstance(v, str),
+              "int": isinstance(v, int) and not isinstance(v, bool) and -2 ** 63 <= v < 2 ** 63,
+              "float": isinstance(v, (int, float)) and not isinstance(v, bool) and math.isfinite(v),
+              "bool": isinstance(v, bool)}[kind]
+        if not ok:
+            return ("wrong_type", name)
+    return (None, None)
+
+
+def test_rules_match_a_python_statement_of_them(spark):
+    import json
+    import random
+    rnd = random.Random(11)
+    # Made-up payloads: small key alphabet, every JSON type, integers past 64 bits, cut-off text.
+    values = [0, -7, 2 ** 63 - 1, 2 ** 63, -2 ** 63, 10 ** 25, 1.5, -0.25, 1e300, 2.0, "x", "", " pad ", "Ünï",
+              True, False, None, [1], {"a": 1}]
+    kinds = ["str", "int", "float", "bool"]
+    cases = []
+    for _ in range(300):
+        keys = rnd.sample(["a", "b", "c", "B", "ab"], rnd.randint(0, 4))
+        obj = {k: rnd.choice(values) for k in keys}
+        text = json.dumps(obj)
+        if rnd.random() < 0.05:
+            text = text[: max(1, len(text) // 2)]
+        fields = [(n, rnd.choice(kinds)) for n in rnd.sample(["a", "b", "c"], rnd.randint(1, 3))]
+        cases.append((text, fields))
+    df = spark.createDataFrame([(i, t, [{"name": n, "type": k} for n, k in f]) for i, (t, f) in enumerate(cases)],
+                               "i int, data string, fields array<struct<name:string,type:string>>")
+    checked = pl.with_parsed(df).select(
+        "i", pl.payload_error(F.col("payload"), F.col("_raw"), F.col("fields"), F.lit(True)).alias("c"))
+    got = {r["i"]: (r["c"]["error"], r["c"]["field"]) for r in checked.collect()}
+    for i, (text, fields) in enumerate(cases):
+        assert got[i] == python_rules(text, fields), (text, fields)
