@@ -20,6 +20,7 @@ D = dt.datetime
 
 
 def test_synthetic_bars_do_not_depend_on_other_symbols(spark):
+    # Made-up symbols and days for the test.
     days = [(D(2024, 1, d),) for d in range(1, 11)]
     one = spark.createDataFrame(days, "timestamp timestamp_ntz").withColumn("ticker", F.lit("AAA"))
     more = one.unionByName(one.withColumn("ticker", F.lit("BBB"))).repartition(3)
@@ -72,6 +73,7 @@ def test_window_targets_any_step(spark, step, units, minutes):
 
 
 def test_trailing_mean_is_partition_independent(spark):
+    # Made-up closes for three symbols over eight days.
     rows = [(D(2024, 1, d), t, float(d * 10 + k)) for d in range(1, 9) for k, t in enumerate(["A", "B", "C"])]
     df = spark.createDataFrame(rows, "timestamp timestamp_ntz, ticker string, close double")
     a = trailing_mean(df, "ticker", "close", D(2024, 1, 1), 86400, 2 * 86400, D(2024, 1, 10)).collect()

@@ -33,6 +33,7 @@ def test_call_that_keeps_failing_raises_after_five_retries():
 
 
 def test_rows_are_checked_and_typed(spark):
+    # Made-up grid and user function for the test.
     grid = spark.createDataFrame([(dt.datetime(2024, 1, d),) for d in (1, 2, 3)], "timestamp timestamp_ntz")
 
     def emit(row):
