@@ -52,14 +52,21 @@ def is_midnight(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_open(spark: SparkSession, folder: str) -> DataFrame:
-    """For each distinct trade instant and built-in calendar, the first open instant at or after it."""
+    """For each distinct trade instant and built-in calendar, the first open instant at or after it.
+
+    The distinct instants are computed once; each row then carries all four
+    answers (the exchange one from a broadcast table of its calendar days)
+    and is turned into one row per calendar.
+    """
     configure(spark)
     t = Tables(spark, folder)
     instants = tick_instants(spark, folder)
-    parts = [cal.next_open(spark, instants, "timestamp", c, t.market_closures)
-             .select("timestamp", F.lit(c).alias("calendar"), "next_open")
-             for c in cal.BUILTIN_CALENDARS]
-    return reduce(DataFrame.unionByName, parts)
+    answers = instants
+    for c in cal.BUILTIN_CALENDARS:
+        answers = cal.next_open(spark, answers, "timestamp", c, t.market_closures, out_col=f"_{c}")
+    per_calendar = F.array(*[F.struct(F.lit(c).alias("calendar"), F.col(f"_{c}").alias("next_open"))
+                             for c in cal.BUILTIN_CALENDARS])
+    return answers.select("timestamp", F.inline(per_calendar))
 
 
 def lookback_start(spark: SparkSession, folder: str) -> DataFrame:
