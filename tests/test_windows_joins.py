@@ -68,3 +68,19 @@ def test_trailing_mean_rounds_half_up_and_keeps_nan(spark):
     assert (D(2024, 1, 7), "A") not in out  # empty window gives no row
     assert out[(D(2024, 1, 3), "B")]["average"] != out[(D(2024, 1, 3), "B")]["average"]  # NaN
     assert out[(D(2024, 1, 2), "B")]["average"] == 2.0
+
+
+def test_numbering_within_a_hot_group_equals_row_numbers(spark):
+    from tidemark.operators.shapes import number_within
+
+    # Made-up rows: one group holds almost all of them, ids arrive shuffled.
+    rnd = random.Random(5)
+    rows = [("hot", i) for i in range(3000)] + [("cold", i) for i in range(3)] + [("mid", i) for i in range(40)]
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "g string, id long").repartition(7)
+    got = {(r["g"], r["id"]): r["n"] for r in number_within(df, "g", ["id"], "n").collect()}
+    want = {}
+    for g in {"hot", "cold", "mid"}:
+        for n, i in enumerate(sorted(i for gg, i in rows if gg == g)):
+            want[(g, i)] = n
+    assert got == want

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import work_dir
+from tidemark.session import bounded_broadcast, work_dir
 
 ROW_FIELDS = ("row_idx", "ticker", "open", "high", "low", "close")
 
@@ -33,19 +33,18 @@ def flatten_rows(nested: DataFrame) -> DataFrame:
             .select("timestamp", F.col("pos").cast("int").alias("pos"), "e.*"))
 
 
-def with_position(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Add ``position``: the 0-based place of each row in the order ``timestamp, *order``.
+def global_positions(rows: DataFrame, keys: list[str], out: str = "position") -> DataFrame:
+    """Add ``out``: the 0-based place of each row in the order of ``keys``.
 
-    The rows are range-partitioned and sorted on every ordering column, so an
-    instant holding a large share of the rows is split across partitions
-    rather than sorted in one task.  Each row's place is its index within its
-    sorted partition plus the number of rows in the partitions before it; the
+    The rows are range-partitioned and sorted on every key, so a key value
+    holding a large share of the rows is split across partitions rather than
+    sorted in one task.  Each row's place is its index within its sorted
+    partition plus the number of rows in the partitions before it; the
     per-partition counts are one row per partition.  The numbered rows are
     checkpointed so that the numbering and the counts come from one
     evaluation of the sort.
     """
     work_dir(rows.sparkSession)
-    keys = ["timestamp", *order]
     numbered = (rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_seq", F.monotonically_increasing_id())
@@ -55,10 +54,32 @@ def with_position(rows: DataFrame, order: list[str]) -> DataFrame:
     offsets = counts.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     # One row per partition of the sort: bounded by the partition count.
     return (numbered.join(F.broadcast(offsets), "_part")
-            .withColumn("position", (F.col("_offset") + F.col("_seq") - F.col("_first")).cast("bigint"))
+            .withColumn(out, (F.col("_offset") + F.col("_seq") - F.col("_first")).cast("bigint"))
             .drop("_part", "_seq", "_first", "_offset"))
 
 
+def with_position(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Add ``position``: the 0-based place of each row in the order ``timestamp, *order``."""
+    return global_positions(rows, ["timestamp", *order])
+
+
+def number_within(rows: DataFrame, group: str, order: list[str], out: str) -> DataFrame:
+    """Add ``out``: the 0-based number of each row within its ``group`` value, in ``order``.
+
+    Like a row number over a window partitioned by ``group``, but a group
+    holding a large share of the rows is not numbered in one task: rows get
+    their place in the global order of ``(group, *order)``, minus the number
+    of rows in the groups before theirs.  Those offsets come from one count
+    per group value.
+    """
+    positioned = global_positions(rows, [group, *order], "_pos")
+    counts = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return (positioned.join(bounded_broadcast(offsets), group)
+            .withColumn(out, (F.col("_pos") - F.col("_start")).cast("int")).drop("_pos", "_start"))
+
+
 def newest_page(rows: DataFrame, page: int, size: int = 50) -> DataFrame:
     """Rows at the instants ranked ``size * page + 1`` to ``size * (page + 1)``, newest first.
 

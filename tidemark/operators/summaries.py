@@ -108,5 +108,10 @@ def catalog_coverage(grids: DataFrame, stored: DataFrame, declared: DataFrame, s
 
 
 def missing_timestamps(grids: DataFrame, stored: DataFrame) -> DataFrame:
-    """Grid instants of each dataset with no stored row at exactly that instant (an anti join)."""
-    return grids.join(stored.select(*KEY, "timestamp"), [*KEY, "timestamp"], "left_anti")
+    """Grid instants of each dataset with no stored row at exactly that instant (an anti join).
+
+    Stored instants are made distinct first (map-side), so copies of one
+    cross-section never pile up on one join key.
+    """
+    stored_at = stored.select(*KEY, "timestamp").distinct()
+    return grids.join(stored_at, [*KEY, "timestamp"], "left_anti")

@@ -8,10 +8,11 @@ validating the whole record table is one map-only pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import payloads as pl
+from tidemark.operators.shapes import number_within
 from tidemark.session import configure, fresh_path
 from tidemark.sources import stored
 from tidemark.sources.tables import Tables
@@ -99,10 +100,10 @@ def payload_key_profile(spark: SparkSession, folder: str) -> DataFrame:
 def close_rows(records: DataFrame, catalog: DataFrame, name: str, version: str) -> DataFrame:
     """Valid close records of one dataset as typed rows, ``row_idx`` numbering each instant's rows by id."""
     valid = pl.valid_records(records, catalog, name, version)
-    typed = pl.decode_fields(valid, [("ticker", "str"), ("close", "float")])
-    by_id = Window.partitionBy("timestamp").orderBy("id")
-    return typed.select("timestamp", (F.row_number().over(by_id) - 1).cast("int").alias("row_idx"),
-                        "ticker", "close", "created_at")
+    typed = pl.decode_fields(valid, [("ticker", "str"), ("close", "float")]).select(
+        "id", "timestamp", "ticker", "close", "created_at")
+    return number_within(typed, "timestamp", ["id"], "row_idx").select(
+        "timestamp", "row_idx", "ticker", "close", "created_at")
 
 
 def append_typed(rows: DataFrame, table_path: str) -> int:
