@@ -81,3 +81,14 @@ def test_read_without_building_writes_nothing(spark, tmp_path):
     rows, coverage = bf.read_through(spark, store, d, "2024-01-01", "2024-01-31", sources_of(t))
     assert rows.count() > 0 and coverage.first()["partial"] is False
     assert rows.agg(F.min("timestamp")).first()[0] >= dt.datetime(2024, 1, 8)
+
+
+def test_vendor_close_rerun_adds_nothing_and_quarantines(spark, tmp_path):
+    from tidemark.plans import build_jobs
+    folder = data_dir("sf0.01")
+    root = str(tmp_path / "store")
+    first = build_jobs.ingest_daily_close(spark, folder, store_root=root).count()
+    again = build_jobs.ingest_daily_close(spark, folder, store_root=root).count()
+    assert first > 0 and again == 0
+    quarantine = spark.read.parquet(f"{root}/_quarantine/vendor-close/0.1.0")
+    assert quarantine.count() > 0 and set(quarantine.columns) == {"timestamp", "ticker", "reply_id"}
