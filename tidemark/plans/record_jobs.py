@@ -37,21 +37,29 @@ def validate_rows(spark: SparkSession, folder: str) -> DataFrame:
 def import_records(records: DataFrame, catalog: DataFrame, out_root: str) -> DataFrame:
     """Load stored records into one typed table per declared dataset version and quarantine bad rows.
 
-    The classification is computed once and checkpointed to the shared
-    folder, then each output is a filter of it: ``<out_root>/quarantine`` for
-    rows with an error and ``<out_root>/typed/<name>/<version>`` with one column
-    per declared field, plus ``timestamp`` and ``created_at``.  The loop runs
-    over the definitions table (one write per declared dataset), not over data.
+    The records are classified once and written, partitioned by dataset, to
+    ``<out_root>/checked``; every later step reads that table, so a lost
+    executor never reclassifies.  Outputs: ``<out_root>/quarantine`` for rows
+    with an error and ``<out_root>/typed/<name>/<version>`` with one column
+    per declared field plus ``timestamp`` and ``created_at``.  Each typed
+    table reads only its own dataset's partition; the loop runs over the
+    definitions table (one write per declared dataset), not over data.
     """
-    checked = pl.check_records(records, catalog).checkpoint()
+    spark = records.sparkSession
+    staged = f"{out_root}/checked"
+    classified = pl.check_records(records, catalog).drop("payload", "_raw", "fields")
+    classified.write.mode("errorifexists").partitionBy("dataset_name", "dataset_version").parquet(staged)
+    # Read back with the written schema, so partition values such as a version keep their text.
+    checked = spark.read.schema(classified.schema).parquet(staged)
     (checked.where(F.col("error").isNotNull())
      .select(*RECORD_KEY, "created_at", "data", "error", "field")
      .write.mode("errorifexists").parquet(f"{out_root}/quarantine"))
     for d in catalog.dropDuplicates(["name", "version"]).collect():
         fields = [(f["name"], f["type"]) for f in d["fields"]]
-        own = checked.where((F.col("error").isNull()) & (F.col("dataset_name") == d["name"])
-                            & (F.col("dataset_version") == d["version"]))
-        typed = pl.decode_fields(own, fields).select("id", "timestamp", *[n for n, _ in fields], "created_at")
+        own = checked.where((F.col("dataset_name") == d["name"]) & (F.col("dataset_version") == d["version"])
+                            & F.col("error").isNull())
+        typed = pl.decode_fields(pl.with_parsed(own), fields).select(
+            "id", "timestamp", *[n for n, _ in fields], "created_at")
         typed.write.mode("errorifexists").parquet(f"{out_root}/typed/{d['name']}/{d['version']}")
     return checked.select(*RECORD_KEY, "error", "field")
 
