@@ -92,3 +92,16 @@ def test_vendor_close_rerun_adds_nothing_and_quarantines(spark, tmp_path):
     assert first > 0 and again == 0
     quarantine = spark.read.parquet(f"{root}/_quarantine/vendor-close/0.1.0")
     assert quarantine.count() > 0 and set(quarantine.columns) == {"timestamp", "ticker", "reply_id"}
+
+
+def test_import_writes_typed_tables_and_quarantine(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    out = str(tmp_path / "import")
+    classified = record_jobs.import_stored_records(spark, folder, out)
+    typed = spark.read.parquet(f"{out}/typed/sig-mixed/2.0.0")
+    decoded = record_jobs.json_payload(spark, folder)
+    cols = ["id", "timestamp", "val1", "val2", "val3", "val4", "val5"]
+    assert sorted(map(tuple, typed.select(*cols).collect())) == sorted(map(tuple, decoded.select(*cols).collect()))
+    assert "created_at" in typed.columns
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert quarantine.count() == classified.where(F.col("error").isNotNull()).count()
