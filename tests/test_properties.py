@@ -80,3 +80,17 @@ def test_trailing_mean_is_partition_independent(spark):
     b = trailing_mean(df.repartition(5, "ticker"), "ticker", "close", D(2024, 1, 1), 86400, 2 * 86400,
                       D(2024, 1, 10)).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_split_windows_hold_the_same_rows(spark):
+    from tidemark.plans import dependency_jobs
+
+    folder = data_dir("sf0.001")
+    whole = dependency_jobs.align_dependencies(spark, folder)
+    split = dependency_jobs.align_dependencies(spark, folder, split_by=["ticker"])
+    for column in ("close_rows", "mavg_rows"):
+        a = whole.select("timestamp", F.explode(column).alias("r")).select("timestamp", "r.*")
+        b = split.select("timestamp", F.explode(column).alias("r")).select("timestamp", "r.*")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert split.where(F.size("close_rows") > 0).select(
+        F.max(F.size(F.array_distinct(F.transform("close_rows", lambda e: e["ticker"]))))).first()[0] == 1

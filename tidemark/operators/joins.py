@@ -51,15 +51,18 @@ def lookback_pairs(grid: DataFrame | None, dep: DataFrame, anchor, step_seconds:
     return pairs
 
 
-def collect_window(pairs: DataFrame, fields: list[str], order: list[str], alias: str) -> DataFrame:
+def collect_window(pairs: DataFrame, fields: list[str], order: list[str], alias: str,
+                   split_by: list[str] | None = None) -> DataFrame:
     """One row per ``T`` with ``alias``: the window's rows as structs of ``fields`` ordered by ``order``.
 
     The array holds one cross-section per instant of the lookback, so its
     size is bounded by the window length times the width of a cross-section.
+    ``split_by`` columns (such as the ticker) give one row per ``T`` and key
+    instead, so a wide cross-section is never gathered into one array.
     """
     keyed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(f) for f in fields])
     ordered = F.array_sort(F.collect_list(keyed))
-    return pairs.groupBy("timestamp").agg(
+    return pairs.groupBy("timestamp", *(split_by or [])).agg(
         F.transform(ordered, lambda e: F.struct(*[e[f].alias(f) for f in fields])).alias(alias))
 
 
