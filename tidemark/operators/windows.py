@@ -30,7 +30,7 @@ def window_targets(df: DataFrame, ts_col: str, anchor, step_seconds: int, offset
     """
     anchor, end = tf.to_datetime(anchor), tf.to_datetime(end)
     if end < anchor:
-        return df.withColumn(out_col, F.lit(None).cast("timestamp_ntz")).limit(0)
+        return df.withColumn(out_col, F.lit(None).cast("timestamp_ntz")).where(F.lit(False))
     step = step_seconds * tf.MICROS_PER_SECOND
     offset = offset_seconds * tf.MICROS_PER_SECOND
     base = tf.epoch_micros(tf.ts_lit(anchor))

@@ -84,15 +84,11 @@ def dependency_links(links: DataFrame, name: str, version: str) -> list[tuple[st
     return [(r["dep_name"], r["dep_version"], tf.lookback_offset_seconds(r["lookback"])) for r in rows]
 
 
-def typed_violations(rows: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
-    """``timestamp, error, field`` of every built row that breaks the declared fields.
-
-    The columns must be exactly ``timestamp`` and the declared fields with
-    their declared types; each value must be present, and floats finite.
-    """
+def check_columns(schema, fields: list[tuple[str, str]]) -> None:
+    """Raise :class:`SchemaViolation` unless the columns are ``timestamp`` and the declared fields, typed."""
     expected = row_schema(fields)
     types = {f.name: f.dataType for f in expected.fields}
-    got = {f.name: f.dataType for f in rows.schema.fields}
+    got = {f.name: f.dataType for f in schema.fields}
     wanted = ["timestamp", *[n for n, _ in fields]]
     extra = sorted(set(got) - set(wanted), key=lambda s: s.encode())
     if extra:
@@ -102,6 +98,15 @@ def typed_violations(rows: DataFrame, fields: list[tuple[str, str]]) -> DataFram
             raise SchemaViolation(f"missing column {n!r}")
         if got[n] != types[n]:
             raise SchemaViolation(f"column {n!r} is {got[n].simpleString()}, declared {types[n].simpleString()}")
+
+
+def typed_violations(rows: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
+    """``timestamp, error, field`` of every built row that breaks the declared fields.
+
+    The columns must be exactly ``timestamp`` and the declared fields with
+    their declared types; each value must be present, and floats finite.
+    """
+    check_columns(rows.schema, fields)
     checks = []
     for n, t in fields:
         checks.append(F.when(F.col(n).isNull(), F.struct(F.lit("missing_key").alias("error"), F.lit(n).alias("field"))))
@@ -163,9 +168,10 @@ def backfill(spark: SparkSession, store, d: Definition, deps: list[tuple[Definit
     built = build(req)
     stamp = created_at or default_created_at()
     numbered = tk.number_tickers(built) if "ticker" in built.columns else built.withColumn("row_idx", F.lit(0))
-    typed_violations(built.limit(0), list(d.fields))
+    check_columns(built.schema, list(d.fields))
     out = numbered.select("timestamp", "row_idx", *d.field_names,
                           F.lit(stamp).cast("timestamp_ntz").alias("created_at")).checkpoint()
+    # Any violation stops the write; a few of them are quoted in the error.
     bad = typed_violations(out.select("timestamp", *d.field_names), list(d.fields)).limit(5).collect()
     if bad:
         raise SchemaViolation(f"{d.name} {d.version}: {[tuple(r) for r in bad]}")

@@ -48,7 +48,7 @@ def scan_timestamps(spark: SparkSession, df: DataFrame, name: str, version: str,
     else:
         values = sorted({tf.to_datetime(v) for v in instants})
         if not values:
-            return of_version(df, name, version).limit(0)
+            return of_version(df, name, version).where(F.lit(False))
         wanted = spark.createDataFrame([(v,) for v in values], "_at timestamp_ntz")
         if len(values) <= BROADCAST_ROW_LIMIT:
             wanted = F.broadcast(wanted)
