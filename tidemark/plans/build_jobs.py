@@ -9,11 +9,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import calendars as cal
 from tidemark.functions import timefns as tf
 from tidemark.plans import backfill as bf
 from tidemark.plans.builders import Sources
 from tidemark.session import configure, fresh_path
 from tidemark.sources import ticks as tk
+from tidemark.sources import vendor
 from tidemark.sources.dataset_store import DatasetStore, row_schema
 from tidemark.sources.tables import Tables
 
@@ -78,11 +80,19 @@ def vendor_bar_reconciliation(spark: SparkSession, folder: str, start="2024-01-0
                               end="2024-06-30") -> DataFrame:
     """Vendor close against the close derived from ticks, per session and ticker.
 
-    The tick side is the last priced print of each day, aggregated with
-    ``max_by`` (partial aggregation, so a hot ticker is combined map-side).
+    The vendor side is the close of the chosen reply per exchange session, as
+    the vendor-close build reads it, without writing anything.  The tick side
+    is the last priced print of each day, aggregated with ``max_by`` (partial
+    aggregation, so a hot ticker is combined map-side).
     """
-    vendor_rows = ingest_daily_close(spark, folder, start, end)
-    ticks = Tables(spark, folder).trade_ticks
+    configure(spark)
+    t = Tables(spark, folder)
+    d = bf.load_definitions(t.dataset_catalog)[("vendor-close", "0.1.0")]
+    lo = max(tf.to_datetime(start), d.start_date)
+    grid = cal.calendar_grid(spark, d.calendar, d.granularity, lo, end, t.market_closures, t.custom_sessions)
+    vendor_rows, _quarantine = vendor.vendor_closes(
+        t.vendor_replies, grid.select(F.col("timestamp").cast("date").alias("date")))
+    ticks = t.trade_ticks
     tick_close = tk.daily_close_from_ticks(ticks.where(F.col("ts") >= tf.ts_lit(start))).withColumnRenamed(
         "close", "tick_close")
     both = vendor_rows.withColumnRenamed("close", "vendor_close").join(tick_close, ["timestamp", "ticker"])
