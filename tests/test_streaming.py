@@ -63,3 +63,32 @@ def test_vendor_closes_upsert_keeps_the_latest_reply(spark, tmp_path):
     closes, quarantine = svendor.current_closes(spark, log)
     assert sorted((r["ticker"], r["close"]) for r in closes.collect()) == [("AAA", 10.5), ("CCC", 30.0)]
     assert [(r["ticker"], r["reply_id"]) for r in quarantine.collect()] == [("BBB", 6)]
+
+
+def test_daily_backfill_appends_only_missing_closed_days_once(spark, tmp_path):
+    from tidemark.plans.builders import Definition
+    from tidemark.sources.dataset_store import DatasetStore
+
+    bar = (("ticker", "str"), ("open", "float"), ("high", "float"), ("low", "float"), ("close", "float"))
+    d = Definition("bars", "1", "everyday", "1d", D(2024, 1, 1), "ticks_to_daily.py", bar)
+    store = DatasetStore(spark, str(tmp_path / "store"))
+    # Made-up stored row: day 2 is already built, so only days 1 and 3 may be appended.
+    stored = spark.createDataFrame([(D(2024, 1, 2), 0, "AAA", 1.0, 1.0, 1.0, 1.0, D(2024, 1, 3))],
+                                   "timestamp timestamp_ntz, row_idx int, ticker string, open double, high double, "
+                                   "low double, close double, created_at timestamp_ntz")
+    store.append("bars", "1", stored)
+    # Made-up prints over three days in two arrival-ordered files.
+    rows = [(10 * day + i, D(2024, 1, day, 10, i), "AAA", 10.0 * day + i, 1, "V", D(2024, 1, day, 10, i, 1))
+            for day in (1, 2, 3) for i in range(3)]
+    source = tmp_path / "feed"
+    spark.createDataFrame(rows[:6], TRADE_TICKS_SCHEMA).coalesce(1).write.parquet(str(source / "f0"))
+    spark.createDataFrame(rows[6:], TRADE_TICKS_SCHEMA).coalesce(1).write.parquet(str(source / "f1"))
+    checkpoint = str(tmp_path / "checkpoint")
+    on_days = sbars.append_missing_days(spark, store, d, "2024-01-01", "2024-01-31")
+    sbars.start_daily_backfill(spark, f"{source}/*", checkpoint, on_days).awaitTermination()
+    marker = spark.createDataFrame([sbars.end_of_feed_marker(D(2024, 1, 3, 23))], TRADE_TICKS_SCHEMA)
+    marker.coalesce(1).write.parquet(str(source / "f9"))
+    sbars.start_daily_backfill(spark, f"{source}/*", checkpoint, on_days).awaitTermination()
+    sbars.start_daily_backfill(spark, f"{source}/*", checkpoint, on_days).awaitTermination()
+    got = sorted((r["timestamp"].day, r["open"], r["close"]) for r in store.read("bars", "1", list(bar)).collect())
+    assert got == [(1, 10.0, 12.0), (2, 1.0, 1.0), (3, 30.0, 32.0)]
