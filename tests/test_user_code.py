@@ -73,3 +73,14 @@ def test_fetched_replies_feed_the_close_parsing(spark):
     got = sorted((r["timestamp"].day, r["ticker"], r["close"]) for r in closes.collect())
     assert got == [(2, "AAA", 10.0), (2, "CCC", 12.5), (3, "AAA", 10.0), (3, "CCC", 12.5)]
     assert quarantine.count() == 0
+
+
+def test_dependent_builder_split_by_key_gives_the_same_rows(spark):
+    import os
+
+    from tidemark.plans.user_code import dependent_builder
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    whole = dependent_builder(spark, folder, backoff=())
+    split = dependent_builder(spark, folder, backoff=(), split_by=["ticker"])
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, split.collect()))

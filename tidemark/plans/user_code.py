@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import payloads as pl
+from tidemark.operators.shapes import number_within
 from tidemark.plans import dependency_jobs
 from tidemark.plans.backfill import SchemaViolation
 from tidemark.session import configure, work_dir
@@ -133,11 +134,19 @@ def signal_from_windows(row: dict) -> list[dict]:
 
 def dependent_builder(spark: SparkSession, folder: str, name: str = "eq-signal", version: str = "0.1.0",
                       start="2024-01-01", end="2024-06-30", fn: UserFunction = signal_from_windows,
-                      backoff: Sequence[float] = DEFAULT_BACKOFF) -> DataFrame:
-    """User code fed, at each grid instant, every dependency's rows from its own lookback window."""
-    windows = dependency_jobs.align_dependencies(spark, folder, name, version, start, end)
-    return run_user_code(windows, fn, [("ticker", "str"), ("score", "float")], backoff).select(
-        "timestamp", F.col("pos").alias("row_idx"), "ticker", "score")
+                      backoff: Sequence[float] = DEFAULT_BACKOFF, split_by: list[str] | None = None) -> DataFrame:
+    """User code fed, at each grid instant, every dependency's rows from its own lookback window.
+
+    With ``split_by`` (such as ``["ticker"]``) the user code is called once per
+    instant and key with only that key's rows, so one call never holds a whole
+    cross-section; rows are then numbered per instant by key and emit order.
+    """
+    windows = dependency_jobs.align_dependencies(spark, folder, name, version, start, end, split_by)
+    out = run_user_code(windows, fn, [("ticker", "str"), ("score", "float")], backoff)
+    if not split_by:
+        return out.select("timestamp", F.col("pos").alias("row_idx"), "ticker", "score")
+    return number_within(out, "timestamp", ["ticker", "pos"], "row_idx").select(
+        "timestamp", "row_idx", "ticker", "score")
 
 
 # HTTP statuses worth asking again: rate limited, or a server-side failure.
