@@ -136,3 +136,32 @@ def test_is_midnight_without_zone_shift(spark):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = instants(spark, [D(2024, 3, 10), D(2024, 3, 10, 0, 0, 0, 1)]).select(tf.is_midnight("timestamp"))
     assert [r[0] for r in df.collect()] == [True, False]
+
+
+def python_iso(text):
+    """The ISO bound rule written directly in Python, as a brute-force statement of it."""
+    import re
+    if text is None:
+        return None
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?)?", text)
+    if not m:
+        return None
+    y, mo, d, h, mi, s, frac = m.groups()
+    try:
+        return D(int(y), int(mo), int(d), int(h or 0), int(mi or 0), int(s or 0), int((frac or "0").ljust(6, "0")))
+    except ValueError:
+        return None
+
+
+def test_iso_rule_matches_a_python_statement_of_it(spark):
+    import random
+    rnd = random.Random(3)
+    # Made-up bound texts: valid dates and times, impossible values, zones, odd separators.
+    parts = ["2024-01-05", "2024-02-29", "2023-02-29", "2024-13-01", "2024-04-31", "0001-01-01", "2024-1-05"]
+    times = ["", "T10:30", " 10:30", "T23:59:59", "T24:00", "T10:60", "T10:30:61", "T10:30:00.5", "T10:30:00.123456",
+             "T10:30:00.1234567", "T10:30:00Z", "T10:30+02:00", "  10:30", "t10:30", "T1:30", "T10:30:00."]
+    cases = sorted({rnd.choice(parts) + rnd.choice(times) for _ in range(400)} | {"", " 2024-01-05"})
+    df = spark.createDataFrame([(c,) for c in cases] + [(None,)], "t string")
+    got = {r["t"]: r["ts"] for r in df.select("t", tf.parse_iso("t").alias("ts")).collect()}
+    for text, value in got.items():
+        assert value == python_iso(text), text
