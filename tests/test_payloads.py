@@ -9,22 +9,24 @@ from tidemark.functions import payloads as pl
 def check(spark, data, fields):
     declared = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(t).alias("type")) for n, t in fields])
     df = spark.createDataFrame([(data,)], "data string")
-    row = df.select(pl.payload_error(pl.parse_payload("data"), pl.parse_raw("data"), declared,
+    row = df.select(pl.payload_error(pl.parse_payload("data"), declared,
                                      F.lit(True)).alias("c")).first()["c"]
     return row["error"], row["field"]
 
 
 @pytest.mark.parametrize("data,fields,expected", [
-    ('{"ticker": "AAPL", "price": 100}', [("ticker", "str"), ("price", "int")], (None, None)),
-    ('{"ticker": "AAPL", "extra": 999}', [("ticker", "str")], ("unexpected_key", "extra")),
-    ('{}', [("ticker", "str")], ("missing_key", "ticker")),
-    ('{"name": 123}', [("name", "str")], ("wrong_type", "name")),
-    ('{"count": "five"}', [("count", "int")], ("wrong_type", "count")),
-    ('{"value": 42}', [("value", "float")], (None, None)),
-    ('{"value": 3.14}', [("value", "float")], (None, None)),
-    ('{"value": "pi"}', [("value", "float")], ("wrong_type", "value")),
-    ('{"flag": true}', [("flag", "bool")], (None, None)),
-    ('{"flag": 1}', [("flag", "bool")], ("wrong_type", "flag")),
+    ('{"pair":"EUR/USD","rate":1.0834,"fixed":false,"lots":7}', [("pair", "str"), ("rate", "float"), ("fixed", "bool"), ("lots", "int")], (None, None)),
+    ('{"lots":7,"pair":"EUR/USD"}', [("pair", "str"), ("lots", "int")], (None, None)),
+    ('{"pair":"EUR/USD","lot":7}', [("pair", "str"), ("lots", "int")], ("unexpected_key", "lot")),
+    ('{"lots":7}', [("pair", "str"), ("lots", "int")], ("missing_key", "pair")),
+    ('{"pair":["EUR"]}', [("pair", "str")], ("wrong_type", "pair")),
+    ('{"fixed":"false"}', [("fixed", "bool")], ("wrong_type", "fixed")),
+    ('{"a":1} x', [("a", "int")], ("not_json", None)),
+    ('{"a":1}{"b":2}', [("a", "int")], ("not_json", None)),
+    ('{"a":1},"b":2', [("a", "int")], ("not_json", None)),
+    ('{"a":1},"end":2', [("a", "int")], ("not_json", None)),
+    ('{"a":1}\n', [("a", "int")], (None, None)),
+    ('', [("a", "int")], ("not_json", None)),
     ('{"value": true}', [("value", "float")], ("wrong_type", "value")),
     ('{"n": 1.0}', [("n", "int")], ("wrong_type", "n")),
     ('{"n": 1e3}', [("n", "int")], ("wrong_type", "n")),
@@ -106,7 +108,7 @@ def test_rules_match_a_python_statement_of_them(spark):
     df = spark.createDataFrame([(i, t, [{"name": n, "type": k} for n, k in f]) for i, (t, f) in enumerate(cases)],
                                "i int, data string, fields array<struct<name:string,type:string>>")
     checked = pl.with_parsed(df).select(
-        "i", pl.payload_error(F.col("payload"), F.col("_raw"), F.col("fields"), F.lit(True)).alias("c"))
+        "i", pl.payload_error(F.col("payload"), F.col("fields"), F.lit(True)).alias("c"))
     got = {r["i"]: (r["c"]["error"], r["c"]["field"]) for r in checked.collect()}
     for i, (text, fields) in enumerate(cases):
         assert got[i] == python_rules(text, fields), (text, fields)

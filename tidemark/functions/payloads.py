@@ -29,46 +29,49 @@ from pyspark.sql import types as T
 
 PAYLOAD_MAP = "map<string,variant>"
 RAW_MAP = "map<string,string>"
-NUMERIC_TEXT_INTEGER = r"^-?[0-9]+$"
+NUMERIC_TEXT_INTEGER = r"^-?[0-9]+\z"
 
 # Spark type of each declared field type.
 SPARK_TYPES = {"str": T.StringType(), "int": T.LongType(), "float": T.DoubleType(), "bool": T.BooleanType()}
 VARIANT_GET_TYPES = {"str": "string", "int": "bigint", "float": "double", "bool": "boolean"}
 
 
-def is_json_object(data: Column | str) -> Column:
-    """True when the text is one strict JSON object (no single quotes, NaN or repeated keys)."""
-    c = F.col(data) if isinstance(data, str) else data
-    v = F.try_parse_json(c)
-    return F.coalesce(v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+def whole_json(wrapped: Column) -> Column:
+    """The VARIANT value of a text that is one JSON value and nothing else, from its :func:`wrap` parse; else null.
 
+    The parser ignores what follows the first value of a text.  Set between two keys of an object, a text
+    with anything after its value leaves other keys than those two.
+    """
+    alone = F.size(F.map_keys(wrapped.cast("map<string,variant>"))) == 2
+    return F.when(alone & F.try_variant_get(wrapped, "$.end", "int").isNotNull(), F.try_variant_get(wrapped, "$.v", "variant"))
 
-def parse_payload(data: Column | str) -> Column:
-    """Map of top-level key to VARIANT value; null when the text is not a JSON object."""
-    c = F.col(data) if isinstance(data, str) else data
-    return F.when(is_json_object(c), F.from_json(c, PAYLOAD_MAP))
 
+def wrap(data: Column) -> Column:
+    """Parse of a text as the value ``v`` of an object that ends with ``end``; null when that is not JSON."""
+    return F.try_parse_json(F.concat(F.lit('{"v":'), data, F.lit(',"end":0}')))
 
-def parse_raw(data: Column | str) -> Column:
-    """Map of top-level key to the value's JSON text (numbers as written, up to exponent form)."""
-    c = F.col(data) if isinstance(data, str) else data
-    return F.when(is_json_object(c), F.from_json(c, RAW_MAP))
+
+def parse_payload(data: Column | str) -> Column:
+    """Map of top-level key to VARIANT value; null unless the text is one strict JSON object and nothing else."""
+    v = whole_json(wrap(F.col(data) if isinstance(data, str) else data))
+    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v.cast(PAYLOAD_MAP))
 
 
-def with_parsed(df: DataFrame, data: str = "data") -> DataFrame:
-    """Add ``payload`` (key to VARIANT) and ``_raw`` (key to JSON text), each parsed once per row.
+def with_parsed(df: DataFrame, data: str = "data", raw: bool = False) -> DataFrame:
+    """Add ``payload`` (key to VARIANT), parsed once per row, and with ``raw`` also ``_raw`` (key to JSON text).
 
     The optimizer may copy an expression into every place that uses it, and
-    the checks use the parsed maps many times per row (once per declared
-    field and rule).  Producing them with one-row generators keeps each a
-    single computed column: the strict parse runs once, and the two maps are
-    read only from texts that passed it.
+    the checks use the payload many times per row (once per declared field and
+    rule).  Producing it with one-row generators keeps it a single computed
+    column.
     """
-    strict = df.select("*", F.inline(F.array(F.struct(F.try_parse_json(data).alias("_v")))))
-    ok = F.coalesce(F.col("_v").isNotNull() & F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
-    maps = F.struct(F.when(ok, F.from_json(data, PAYLOAD_MAP)).alias("payload"),
-                    F.when(ok, F.from_json(data, RAW_MAP)).alias("_raw"))
-    return strict.select("*", F.inline(F.array(maps))).drop("_v")
+    wrapped = df.select("*", F.inline(F.array(F.struct(wrap(F.col(data)).alias("_w")))))
+    value = wrapped.select("*", F.inline(F.array(F.struct(whole_json(F.col("_w")).alias("_v"))))).drop("_w")
+    ok = F.schema_of_variant("_v").startswith("OBJECT")
+    maps = [F.when(ok, F.col("_v").cast(PAYLOAD_MAP)).alias("payload")]
+    if raw:
+        maps.append(F.when(ok, F.from_json(data, RAW_MAP)).alias("_raw"))
+    return value.select("*", F.inline(F.array(F.struct(*maps)))).drop("_v")
 
 
 def variant_type(v: Column) -> Column:
@@ -79,8 +82,8 @@ def _numeric(t: Column) -> Column:
     return (t == "BIGINT") | t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT")
 
 
-def fits_type(v: Column, raw: Column, declared: Column) -> Column:
-    """True when the value (variant ``v``, JSON text ``raw``) has the declared field type.
+def fits_type(v: Column, declared: Column) -> Column:
+    """True when the variant has the declared field type.
 
     ``int`` needs an integer literal (no fraction or exponent) within signed
     64 bits; ``float`` any finite number but not a boolean; ``str`` a string;
@@ -90,18 +93,17 @@ def fits_type(v: Column, raw: Column, declared: Column) -> Column:
     as_double = F.try_variant_get(v, "$", "double")
     finite = as_double.isNotNull() & ~F.isnan(as_double) & (F.abs(as_double) != F.lit(float("inf")))
     return (F.when(declared == "str", t == "STRING")
-            .when(declared == "int", (t == "BIGINT") & raw.rlike(NUMERIC_TEXT_INTEGER))
+            .when(declared == "int", t == "BIGINT")
             .when(declared == "float", _numeric(t) & finite)
             .when(declared == "bool", t == "BOOLEAN")
             .otherwise(F.lit(False)))
 
 
-def payload_error(payload: Column, raw: Column, fields: Column, declared: Column) -> Column:
+def payload_error(payload: Column, fields: Column, declared: Column) -> Column:
     """Struct ``(error, field)`` of the first failing rule, or nulls when valid.
 
-    ``payload`` and ``raw`` are :func:`parse_payload` and :func:`parse_raw`
-    output, ``fields`` the declared ``array<struct<name, type>>`` and
-    ``declared`` whether the dataset exists.
+    ``payload`` is :func:`parse_payload` output, ``fields`` the declared
+    ``array<struct<name, type>>`` and ``declared`` whether the dataset exists.
     """
     keys = F.map_keys(payload)
     names = F.transform(fields, lambda f: f["name"])
@@ -109,8 +111,7 @@ def payload_error(payload: Column, raw: Column, fields: Column, declared: Column
     failing = F.filter(
         fields,
         lambda f: ~(F.map_contains_key(payload, f["name"])
-                    & F.coalesce(fits_type(F.try_element_at(payload, f["name"]),
-                                           F.try_element_at(raw, f["name"]), f["type"]), F.lit(False))))
+                    & F.coalesce(fits_type(F.try_element_at(payload, f["name"]), f["type"]), F.lit(False))))
     first_bad = F.get(failing, 0)
     error = (F.when(~declared, "undeclared_dataset")
              .when(payload.isNull(), "not_json")
@@ -138,9 +139,9 @@ def check_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
     joined = records.join(bounded_broadcast(defs), ["dataset_name", "dataset_version"], "left")
     declared = F.coalesce(F.col("_declared"), F.lit(False))
     checked = with_parsed(joined).withColumn(
-        "_check", payload_error(F.col("payload"), F.col("_raw"), F.col("fields"), declared))
+        "_check", payload_error(F.col("payload"), F.col("fields"), declared))
     return (checked.withColumn("error", F.col("_check.error")).withColumn("field", F.col("_check.field"))
-            .drop("_check", "_declared", "_raw"))
+            .drop("_check", "_declared"))
 
 
 def valid_records(records: DataFrame, catalog: DataFrame, name: str, version: str) -> DataFrame:

@@ -22,13 +22,18 @@ UNIT_SECONDS = {"s": 1, "m": 60, "h": 3600, "d": 86400}
 # The steps a dataset may declare.
 GRANULARITIES = ("1s", "1m", "1h", "1d")
 
-_LOOKBACK = re.compile(r"^([0-9]+)([smhd])$")
+_LOOKBACK = re.compile(r"([0-9]+)([smhd])")
 
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(text: Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"^\s+|\s+\z", "")
+
+
 def ts_lit(value: dt.datetime | dt.date | str) -> Column:
     """A naive instant literal; a bare date means midnight."""
     return F.lit(to_datetime(value)).cast("timestamp_ntz")
@@ -98,7 +103,7 @@ def lookback_offset_seconds(lookback: str | None) -> int:
     """
     if lookback is None:
         return 0
-    m = _LOOKBACK.match(lookback)
+    m = _LOOKBACK.fullmatch(lookback)
     if not m or int(m.group(1)) < 1:
         raise ValueError(f"invalid lookback {lookback!r}")
     return (int(m.group(1)) - 1) * UNIT_SECONDS[m.group(2)]
@@ -107,7 +112,7 @@ def lookback_offset_seconds(lookback: str | None) -> int:
 def lookback_kind_col(lookback: Column | str) -> Column:
     """``none``, ``valid`` or ``invalid`` for a lookback text column."""
     lb = col_of(lookback)
-    n = F.regexp_extract(lb, r"^([0-9]+)[smhd]$", 1)
+    n = F.regexp_extract(lb, r"^([0-9]+)[smhd]\z", 1)
     valid = (n != "") & (n.try_cast("decimal(38,0)") >= 1)
     return F.when(lb.isNull(), "none").when(valid, "valid").otherwise("invalid")
 
@@ -115,8 +120,8 @@ def lookback_kind_col(lookback: Column | str) -> Column:
 def lookback_offset_col(lookback: Column | str) -> Column:
     """Offset seconds of a lookback text column: 0 for none, null when invalid."""
     lb = col_of(lookback)
-    n = F.regexp_extract(lb, r"^([0-9]+)[smhd]$", 1).try_cast("bigint")
-    unit = F.regexp_extract(lb, r"^[0-9]+([smhd])$", 1)
+    n = F.regexp_extract(lb, r"^([0-9]+)[smhd]\z", 1).try_cast("bigint")
+    unit = F.regexp_extract(lb, r"^[0-9]+([smhd])\z", 1)
     unit_s = (F.when(unit == "s", 1).when(unit == "m", 60).when(unit == "h", 3600)
               .when(unit == "d", DAY_SECONDS))
     kind = lookback_kind_col(lb)
@@ -126,7 +131,7 @@ def lookback_offset_col(lookback: Column | str) -> Column:
 
 # ISO 8601 layouts accepted for range bounds: a date, or a date and a time
 # separated by T or one space, with optional seconds and a 1-6 digit fraction.
-ISO_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?$"
+ISO_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?\z"
 
 
 def parse_iso(text: Column | str) -> Column:

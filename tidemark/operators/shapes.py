@@ -68,15 +68,12 @@ def number_within(rows: DataFrame, group: str, order: list[str], out: str) -> Da
 
     Like a row number over a window partitioned by ``group``, but a group
     holding a large share of the rows is not numbered in one task: rows get
-    their place in the global order of ``(group, *order)``, minus the number
-    of rows in the groups before theirs.  Those offsets come from one count
-    per group value.
+    their place in the global order of ``(group, *order)``, minus the first
+    place in their group.
     """
     positioned = global_positions(rows, [group, *order], "_pos")
-    counts = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    return (positioned.join(bounded_broadcast(offsets), group)
+    starts = positioned.groupBy(group).agg(F.min("_pos").alias("_start"))
+    return (positioned.join(bounded_broadcast(starts), group)
             .withColumn(out, (F.col("_pos") - F.col("_start")).cast("int")).drop("_pos", "_start"))
 
 

@@ -39,8 +39,7 @@ def catalog_grids(spark: SparkSession, catalog: DataFrame, start, end, closures:
     parts = []
     for d in definitions(catalog):
         lo = max(start, tf.to_datetime(d["start_date"])) if clamp_to_start_date else start
-        if d["granularity"] not in tf.GRANULARITIES:
-            continue
+        tf.step_seconds(d["granularity"])  # an unsupported step is an error, not a dataset without gaps
         grid = cal.calendar_grid(spark, d["calendar"], d["granularity"], lo, end, closures, sessions)
         parts.append(grid.select(F.lit(d["name"]).alias("dataset_name"),
                                  F.lit(d["version"]).alias("dataset_version"), "timestamp"))

@@ -142,7 +142,7 @@ def iso_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Three dot-separated decimal numbers without leading zeros.
-VERSION_PATTERN = r"^(0|[1-9][0-9]*)\.(0|[1-9][0-9]*)\.(0|[1-9][0-9]*)$"
+VERSION_PATTERN = r"^(0|[1-9][0-9]*)\.(0|[1-9][0-9]*)\.(0|[1-9][0-9]*)\z"
 
 
 def request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +153,7 @@ def request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
         F.col("name").alias("dataset_name"), F.col("version").alias("_version")).distinct()
         .withColumn("_declared", F.lit(True)))
     req = (t.build_requests
-           .withColumn("_version", F.trim("dataset_version"))
+           .withColumn("_version", tf.strip(F.col("dataset_version")))
            .withColumn("_s", tf.parse_iso("start_text")).withColumn("_e", tf.parse_iso("end_text"))
            .join(declared, ["dataset_name", "_version"], "left"))
     verdict = (F.when(F.col("start_text").isNull() | F.col("end_text").isNull(), "missing_param")

@@ -47,7 +47,7 @@ def import_records(records: DataFrame, catalog: DataFrame, out_root: str) -> Dat
     """
     spark = records.sparkSession
     staged = f"{out_root}/checked"
-    classified = pl.check_records(records, catalog).drop("payload", "_raw", "fields")
+    classified = pl.check_records(records, catalog).drop("payload", "fields")
     classified.write.mode("errorifexists").partitionBy("dataset_name", "dataset_version").parquet(staged)
     # Read back with the written schema, so partition values such as a version keep their text.
     checked = spark.read.schema(classified.schema).parquet(staged)
@@ -90,7 +90,7 @@ def payload_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """
     configure(spark)
     records = Tables(spark, folder).series_rows
-    parsed = (pl.with_parsed(records.select("dataset_name", "dataset_version", "data"))
+    parsed = (pl.with_parsed(records.select("dataset_name", "dataset_version", "data"), raw=True)
               .withColumnRenamed("payload", "m").withColumnRenamed("_raw", "r"))
     entries = parsed.select(
         "dataset_name", "dataset_version",

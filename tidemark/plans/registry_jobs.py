@@ -166,8 +166,11 @@ def closure_ranges(spark: SparkSession, catalog: DataFrame, links: DataFrame, na
                           | (F.col("range_end") > F.col("_e"))).count())
         ranges = merged
         if changed == 0:
-            break
-    return ranges
+            bad = ranges.join(edges.where(F.col("_off").isNull()), NODE).select(*NODE, "lookback").first()
+            if bad is not None:
+                raise ValueError(f"{bad['name']} {bad['version']}: invalid lookback {bad['lookback']!r}")
+            return ranges
+    raise ValueError(f"the ranges that {name} {version} needs do not settle: its links form a cycle")
 
 
 # DuckDB statements of the same results, used as tests of the Spark plans.

@@ -80,7 +80,7 @@ def run_user_code(grid: DataFrame, fn: UserFunction, fields: list[tuple[str, str
     emitted = grid.mapInPandas(emit, "timestamp timestamp_ntz, pos int, data string")
     declared = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(t).alias("type")) for n, t in fields])
     checked = (pl.with_parsed(emitted)
-               .withColumn("_check", pl.payload_error(F.col("payload"), F.col("_raw"), declared, F.lit(True)))
+               .withColumn("_check", pl.payload_error(F.col("payload"), declared, F.lit(True)))
                .checkpoint())
     bad = checked.where(F.col("_check.error").isNotNull()).select("timestamp", "data", "_check.*").limit(5).collect()
     if bad:

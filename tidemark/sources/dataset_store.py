@@ -99,8 +99,7 @@ class DatasetStore:
         unless ``missing_ok``.
         """
         lo, hi = tf.to_datetime(start), tf.to_datetime(end)
-        rows = self.read(name, version, fields, daily=daily)
-        hit = rows.where(F.col("timestamp").between(tf.ts_lit(lo), tf.ts_lit(hi)))
+        hit = self.read(name, version, fields, lo, hi, daily)
         summary = hit.agg(F.count(F.lit(1)).alias("rows_deleted"), F.min("timestamp").alias("start"),
                           F.max("timestamp").alias("end")).first().asDict()
         if summary["rows_deleted"] == 0:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import timefns as tf
+from tidemark.operators.shapes import number_within
+from tidemark.session import bounded_broadcast
 
 
 def dedupe_ticks(ticks: DataFrame) -> DataFrame:
@@ -40,14 +42,19 @@ def bar_aggregates(volume: bool) -> list[Column]:
     return aggs
 
 
-def bars(ticks: DataFrame, bucket: Column, volume: bool) -> DataFrame:
+def bars(ticks: DataFrame, bucket: Column, volume: bool, instants: DataFrame | None = None) -> DataFrame:
     """OHLC(V) bars per ``(timestamp, ticker)`` where ``bucket`` maps a print to its bar instant.
 
-    Prints without a price are left out.  With ``volume`` the feed is
-    deduplicated first so that a redelivered print adds its size once.
+    Prints without a price are left out, and with ``instants`` so are those of
+    any other bar, before anything is shuffled.  With ``volume`` a redelivered
+    print adds its size once: prints are partitioned by their bar, and copies
+    are dropped and bars aggregated within that one partitioning.
     """
-    src = dedupe_ticks(ticks) if volume else ticks
-    priced = src.where(F.col("price").isNotNull()).withColumn("timestamp", bucket)
+    priced = ticks.where(F.col("price").isNotNull()).withColumn("timestamp", bucket)
+    if instants is not None:
+        priced = priced.join(bounded_broadcast(instants.select("timestamp")), "timestamp", "left_semi")
+    if volume:
+        priced = priced.repartition("timestamp", "ticker").dropDuplicates(["timestamp", "ticker", "tick_id"])
     return priced.groupBy("timestamp", "ticker").agg(*bar_aggregates(volume))
 
 
@@ -71,9 +78,7 @@ def daily_close_from_ticks(ticks: DataFrame) -> DataFrame:
 
 def number_tickers(df: DataFrame) -> DataFrame:
     """``row_idx``: the rank of each ticker within its instant, from 0, by byte order."""
-    from pyspark.sql import Window
-    w = Window.partitionBy("timestamp").orderBy(F.col("ticker").cast("binary"))
-    return df.withColumn("row_idx", (F.row_number().over(w) - 1).cast("int"))
+    return number_within(df, "timestamp", ["ticker"], "row_idx")
 
 
 def late_ticks(ticks: DataFrame, allowed_seconds: float = 600.0) -> DataFrame:
@@ -83,8 +88,8 @@ def late_ticks(ticks: DataFrame, allowed_seconds: float = 600.0) -> DataFrame:
     fraction.
     """
     delay = (tf.epoch_micros("received_at") - tf.epoch_micros("ts")) / F.lit(float(tf.MICROS_PER_SECOND))
-    late = (dedupe_ticks(ticks.select("tick_id", "ticker", "ts", "received_at"))
-            .withColumn("delay", delay)
-            .where(F.col("delay") > F.lit(float(allowed_seconds))))
+    # Copies are identical, so the few late prints can be picked before copies are dropped.
+    late = dedupe_ticks(ticks.select("tick_id", "ticker", "ts", "received_at").withColumn("delay", delay)
+                        .where(F.col("delay") > F.lit(float(allowed_seconds))))
     return (late.groupBy("ticker", F.col("ts").cast("date").alias("trade_date"))
             .agg(F.count("*").alias("late_ticks"), F.max("delay").alias("max_delay_seconds")))

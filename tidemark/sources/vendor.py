@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RECORDS = "array<map<string,variant>>"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+from tidemark.functions import timefns as tf
+from tidemark.functions.payloads import whole_json, wrap
+
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def chosen_replies(replies: DataFrame) -> DataFrame:
@@ -30,26 +32,27 @@ def chosen_replies(replies: DataFrame) -> DataFrame:
 
 
 def close_value(v: Column) -> Column:
-    """Close as a double from a variant: a JSON number, or a string with a decimal number."""
+    """Close as a double from a variant: a finite JSON number, or a string holding a decimal number."""
     t = F.schema_of_variant(v)
     numeric = (t == "BIGINT") | t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT")
-    text = F.trim(F.try_variant_get(v, "$", "string"))
-    from_text = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-    return (F.when(numeric, F.try_variant_get(v, "$", "double"))
-            .when(t == "STRING", from_text))
+    text = tf.strip(F.try_variant_get(v, "$", "string"))
+    value = (F.when(numeric, F.try_variant_get(v, "$", "double"))
+             .when((t == "STRING") & text.rlike(DECIMAL_TEXT), text.try_cast("double")))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def read_closes(chosen: DataFrame) -> DataFrame:
     """Classify chosen replies: ``close`` when usable, ``empty`` when the array is empty.
 
-    Adds ``records`` (parsed body), ``empty`` and ``close``.  A pair with a
-    non-empty body but no usable close has ``empty = false`` and a null close.
+    Only the first element is looked at.  A pair whose body is not one JSON
+    array, or has no usable close, has ``empty = false`` and a null close.
     """
-    parsed = chosen.withColumn("records", F.from_json("body", RECORDS))
-    first = F.get(F.col("records"), 0)
-    value = F.try_element_at(first, F.lit("close"))
-    return (parsed.withColumn("empty", F.coalesce(F.size("records") == 0, F.lit(False)))
-            .withColumn("close", F.when(first.isNotNull(), close_value(value))))
+    parsed = (chosen.select("*", F.inline(F.array(F.struct(wrap(F.col("body")).alias("_w")))))
+              .select("*", F.inline(F.array(F.struct(whole_json(F.col("_w")).alias("_v"))))).drop("_w"))
+    array = F.schema_of_variant("_v").startswith("ARRAY")
+    records = F.when(array, F.col("_v").cast("array<variant>"))
+    return (parsed.withColumn("empty", F.coalesce(F.size(records) == 0, F.lit(False)))
+            .withColumn("close", F.when(array, close_value(F.try_variant_get("_v", "$[0].close", "variant")))).drop("_v"))
 
 
 def vendor_closes(replies: DataFrame, sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
