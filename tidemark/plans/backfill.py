@@ -29,6 +29,7 @@ from tidemark.plans.builders import BUILDERS, BuildRequest, Definition, Sources
 from tidemark.session import work_dir
 from tidemark.sources import ticks as tk
 from tidemark.sources.dataset_store import DatasetStore, default_created_at, row_schema
+from tidemark.sources.stored import read_or_empty
 
 
 class EmptyGrid(ValueError):
@@ -129,10 +130,14 @@ def grid_for(spark: SparkSession, d: Definition, start, end, sources: Sources):
 
 def backfill(spark: SparkSession, store, d: Definition, deps: list[tuple[Definition, int]], sources: Sources,
              start, end, builder=None, created_at: dt.datetime | None = None,
-             quarantine_path: str | None = None) -> DataFrame:
+             quarantine_path: str | None = None, gap_path: str | None = None) -> DataFrame:
     """Build and append the rows of the instants of ``[start, end]`` that have no stored row.
 
     Returns the appended rows (``timestamp, row_idx, <fields>, created_at``).
+    Inputs that a builder sets aside are added to the table ``quarantine_path``
+    once each.  A missing dependency fails the whole fill; with ``gap_path``
+    each instant is a build of its own instead: those without a dependency row
+    stay missing and are listed in that table (``dep_name, timestamp``).
     Raises :class:`RangeBeforeStart`, :class:`EmptyGrid`,
     :class:`DependencyGap` or :class:`SchemaViolation` before any write.
     """
@@ -159,7 +164,11 @@ def backfill(spark: SparkSession, store, d: Definition, deps: list[tuple[Definit
         req.offsets[dep.name] = offset
         gaps.append(joins.window_gaps(missing, rows, anchor, step, offset, bounds["hi"])
                     .select(F.lit(dep.name).alias("dep_name"), "timestamp"))
-    if gaps:
+    if gaps and gap_path:
+        alone = reduce(DataFrame.unionByName, gaps).checkpoint()
+        alone.write.mode("overwrite").parquet(gap_path)
+        req.instants = missing.join(alone, "timestamp", "left_anti")
+    elif gaps:
         found = reduce(DataFrame.unionByName, gaps).orderBy("timestamp").limit(5).collect()
         if found:
             listed = ", ".join(f"{r['dep_name']} at {r['timestamp']}" for r in found)
@@ -175,21 +184,25 @@ def backfill(spark: SparkSession, store, d: Definition, deps: list[tuple[Definit
     bad = typed_violations(out.select("timestamp", *d.field_names), list(d.fields)).limit(5).collect()
     if bad:
         raise SchemaViolation(f"{d.name} {d.version}: {[tuple(r) for r in bad]}")
-    if req.quarantine and quarantine_path:
-        reduce(DataFrame.unionByName, req.quarantine).write.mode("append").parquet(quarantine_path)
     if not out.isEmpty():
         store.append(d.name, d.version, out, d.daily)
+    if req.quarantine and quarantine_path:
+        aside = reduce(DataFrame.unionByName, req.quarantine).distinct()
+        known = read_or_empty(spark, quarantine_path, aside.schema)
+        aside.join(known, aside.columns, "left_anti").checkpoint().write.mode("append").parquet(quarantine_path)
     return out
 
 
 def backfill_chain(spark: SparkSession, store, catalog: DataFrame, links: DataFrame, name: str, version: str,
-                   start, end, sources: Sources, builders=None, created_at=None) -> DataFrame:
+                   start, end, sources: Sources, builders=None, created_at=None,
+                   quarantine_root: str | None = None) -> DataFrame:
     """Fill a dataset and every input it depends on, each over the range it needs.
 
     Each input's range is the target's widened by the lookbacks on the way and
     raised to its start date; an input shared by several paths is filled once
     over the widest range.  Inputs are filled level by level, so a dependency
     is complete before its dependents are built.  Returns the target's new rows.
+    What builders set aside goes to ``<quarantine_root>/<name>/<version>``.
     """
     defs = load_definitions(catalog)
     ranges = {(r["name"], r["version"]): (r["range_start"], r["range_end"])
@@ -202,7 +215,8 @@ def backfill_chain(spark: SparkSession, store, catalog: DataFrame, links: DataFr
         deps = [(defs[(n, v)], off) for n, v, off in dependency_links(links, *key)]
         builder = (builders or {}).get(d.builder)
         lo, hi = ranges[key]
-        result = backfill(spark, store, d, deps, sources, lo, hi, builder, created_at)
+        aside = quarantine_root and f"{quarantine_root}/{d.name}/{d.version}"
+        result = backfill(spark, store, d, deps, sources, lo, hi, builder, created_at, aside)
     return result
 
 

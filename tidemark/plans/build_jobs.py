@@ -4,7 +4,7 @@ and the comparison of vendor closes with closes derived from ticks.
 
 from __future__ import annotations
 
-import logging
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +16,9 @@ from tidemark.plans.builders import Sources
 from tidemark.session import configure, fresh_path
 from tidemark.sources import ticks as tk
 from tidemark.sources import vendor
-from tidemark.sources.dataset_store import DatasetStore, row_schema
+from tidemark.sources.dataset_store import DatasetStore
 from tidemark.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
-
 def sources_of(t: Tables) -> Sources:
     """The raw inputs of a folder: ticks, vendor replies, closures and user sessions."""
     return Sources(ticks=t.trade_ticks, vendor_replies=t.vendor_replies, closures=t.market_closures,
@@ -45,6 +42,35 @@ def ingest_daily_close(spark: SparkSession, folder: str, start="2024-01-02", end
     return rows.select("timestamp", "ticker", "close")
 
 
+def vendor_close_quarantine(spark: SparkSession, folder: str, start="2024-01-02", end="2024-06-30",
+                            store_root: str | None = None) -> DataFrame:
+    """The session and ticker pairs that the vendor-close fill set aside: their chosen reply has no usable close."""
+    root = store_root or fresh_path(spark, "store")
+    ingest_daily_close(spark, folder, start, end, root)
+    aside = spark.read.parquet(f"{root}/_quarantine/vendor-close/0.1.0")
+    return aside.select(F.col("timestamp").cast("date").alias("session_date"), "ticker", "reply_id")
+
+
+def auction_bars_backfill(spark: SparkSession, folder: str, start="2024-01-02", end="2024-06-30",
+                          store_root: str | None = None) -> DataFrame:
+    """Fill the auction sessions from minute bars, which are filled and stored first; returns the appended rows.
+
+    A session whose window holds no bar stays missing and is listed in
+    ``<store_root>/_gaps/auction-bars/0.1.0``.
+    """
+    configure(spark)
+    root = store_root or fresh_path(spark, "store")
+    t = Tables(spark, folder)
+    defs, store = bf.load_definitions(t.dataset_catalog), DatasetStore(spark, root)
+    d = defs[("auction-bars", "0.1.0")]
+    deps = [(defs[(n, v)], off) for n, v, off in bf.dependency_links(t.dataset_links, d.name, d.version)]
+    for minute, offset in deps:
+        since = max(tf.to_datetime(start) - dt.timedelta(seconds=offset), minute.start_date)
+        bf.backfill(spark, store, minute, [], sources_of(t), since, end)
+    rows = bf.backfill(spark, store, d, deps, sources_of(t), start, end, gap_path=f"{root}/_gaps/{d.name}/{d.version}")
+    return rows.select("timestamp", "ticker", "price", "volume")
+
+
 def backfill_minute_bars(spark: SparkSession, folder: str, start="2024-01-01 00:00", end="2024-06-30 00:00",
                          store_root: str | None = None, name: str = "tick-minute",
                          version: str = "0.1.0") -> DataFrame:
@@ -61,18 +87,13 @@ def preview_build(spark: SparkSession, folder: str, name: str = "eq-mavg", versi
                   start="2024-01-08", end="2024-06-30") -> DataFrame:
     """Dry run of a dataset's chain from empty: recomputed from the ticks, nothing stored is read or written.
 
-    A needed input instant with no row fails the whole preview: no row is
-    returned and the gap is logged (call :func:`tidemark.plans.backfill.preview_build`
-    to get the :class:`~tidemark.plans.backfill.DependencyGap` raised instead).
+    A needed input instant with no row fails the whole preview with
+    :class:`~tidemark.plans.backfill.DependencyGap`.
     """
     configure(spark)
     t = Tables(spark, folder)
     d = bf.load_definitions(t.dataset_catalog)[(name, version)]
-    try:
-        rows = bf.preview_build(spark, t.dataset_catalog, t.dataset_links, name, version, start, end, sources_of(t))
-    except bf.DependencyGap as gap:
-        log.warning("preview of %s %s failed: %s", name, version, gap)
-        return spark.createDataFrame([], row_schema(list(d.fields))).select("timestamp", *d.field_names)
+    rows = bf.preview_build(spark, t.dataset_catalog, t.dataset_links, name, version, start, end, sources_of(t))
     return rows.select("timestamp", *d.field_names)
 
 

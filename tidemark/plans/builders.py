@@ -89,8 +89,7 @@ def _ticks_between(req: BuildRequest, lo: dt.datetime, hi: dt.datetime) -> DataF
 def daily_bars_from_ticks(req: BuildRequest) -> DataFrame:
     """OHLC of each ticker's priced prints in ``[T, T + 1 day)`` for each missing midnight ``T``."""
     ticks = _ticks_between(req, req.start, req.end + dt.timedelta(days=1))
-    bars = tk.daily_bars_from_ticks(ticks)
-    return bars.join(req.instants, "timestamp", "left_semi")
+    return tk.bars(ticks, tf.day_start("ts"), volume=False, instants=req.instants)
 
 
 def minute_bars_from_ticks(req: BuildRequest) -> DataFrame:
@@ -103,8 +102,7 @@ def minute_bars_from_ticks(req: BuildRequest) -> DataFrame:
     step = req.step_seconds * tf.MICROS_PER_SECOND
     base = tf.epoch_micros(tf.ts_lit(req.anchor))
     bucket = tf.from_epoch_micros(base + F.floor((tf.epoch_micros("ts") - base) / F.lit(step)) * F.lit(step))
-    bars = tk.bars(ticks, bucket, volume=True)
-    return bars.join(req.instants, "timestamp", "left_semi")
+    return tk.bars(ticks, bucket, volume=True, instants=req.instants)
 
 
 def _dep(req: BuildRequest, index: int = 0) -> tuple[str, DataFrame]:
@@ -120,9 +118,12 @@ def _once(rows: DataFrame, values: list[str]) -> DataFrame:
 
 
 def close_of_bars(req: BuildRequest) -> DataFrame:
-    """Each ticker's close at exactly ``T`` from the bar dependency."""
+    """Each ticker's close at exactly ``T`` from the bar dependency; a close that is not finite goes to quarantine."""
     _, bars = _dep(req)
-    return _once(bars, ["close"]).join(req.instants, "timestamp", "left_semi")
+    closes = _once(bars, ["close"]).join(req.instants, "timestamp", "left_semi")
+    finite = ~F.isnan("close") & (F.abs("close") < float("inf"))
+    req.quarantine.append(closes.where(~finite).select("timestamp", "ticker"))
+    return closes.where(finite)
 
 
 def moving_average_of_closes(req: BuildRequest) -> DataFrame:
@@ -159,6 +160,24 @@ def vendor_session_closes(req: BuildRequest) -> DataFrame:
     return closes
 
 
+def _in_windows(req: BuildRequest) -> DataFrame:
+    """The dependency's rows paired with each missing instant whose window holds them."""
+    name, rows = _dep(req)
+    return joins.lookback_pairs(req.instants, rows, req.anchor, req.step_seconds, req.offsets[name], req.end)
+
+
+def latest_rate_of_day(req: BuildRequest) -> DataFrame:
+    """Per ticker, the latest hourly rate in the window; of rows at one instant, the last in their order."""
+    rate = F.max_by("rate", F.struct("dep_timestamp", "row_idx")).alias("rate")
+    return _in_windows(req).groupBy("timestamp", "ticker").agg(rate)
+
+
+def auction_of_minute_bars(req: BuildRequest) -> DataFrame:
+    """Per auction session and ticker, the close of the latest minute bar in the window and the window's volume."""
+    return _in_windows(req).groupBy("timestamp", "ticker").agg(
+        F.max_by("close", "dep_timestamp").alias("price"), F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("volume"))
+
+
 # Builder names of the dataset definitions and the functions that build them.
 BUILDERS: dict[str, Builder] = {
     "ticks_to_daily.py": daily_bars_from_ticks,
@@ -166,5 +185,7 @@ BUILDERS: dict[str, Builder] = {
     "close.py": close_of_bars,
     "mavg.py": moving_average_of_closes,
     "signal.py": signal_of_close_and_average,
+    "fx_daily.py": latest_rate_of_day,
+    "auction.py": auction_of_minute_bars,
     "vendor_close.py": vendor_session_closes,
 }
