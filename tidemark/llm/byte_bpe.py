@@ -25,7 +25,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Limits of one worker's tables; a table that is full is emptied and fills again.
-STATES, PAIRS, PIECES, PIECE_LENGTH = 100_000, 400_000, 300_000, 64
+STATES, PAIRS, PIECES, PIECE_LENGTH = 150_000, 400_000, 500_000, 64
 
 
 def tokenizer_path(folder: str | None, name: str) -> str:
@@ -40,9 +40,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class State(dict):
-    """Steps by byte: the tokens emitted and the next state.  ``lasts[i]`` is the token that ends after ``i`` pending bytes."""
+    """Steps by byte: the tokens emitted and the next state.
 
-    __slots__ = ("pending", "lasts", "rest")
+    ``lasts[i]`` is the token that ends after ``i`` pending bytes, and ``open`` holds the positions from
+    which the pending bytes may still grow to a token.  ``rest`` is what is left to emit if the piece ends.
+    """
+
+    __slots__ = ("pending", "lasts", "open", "rest")
 
 
 class MergeTransducer:
@@ -51,14 +55,14 @@ class MergeTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.longest = max(map(len, ranks))
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
         self.pairs: dict[tuple[int | None, int], bool] = {}
         self.restart()
 
     def restart(self) -> None:
         self.states: dict[tuple[int | None, bytes], State] = {}
-        self.start = self.state(b"", (None,))
+        self.start = self.state(b"", (None,), (0,))
 
     def merge(self, piece: bytes) -> list[int]:
         """Plain merging: join the adjacent parts of least rank until none can be joined."""
@@ -79,35 +83,39 @@ class MergeTransducer:
             known = self.pairs[before, token] = self.merge(b"".join(self.tokens[t] for t in alone)) == alone
         return known
 
-    def path(self, lasts: tuple, end: int) -> list[int]:
-        """Token boundaries from the last emitted token to ``end``, latest first."""
-        ends = [end]
-        while ends[-1]:
-            ends.append(ends[-1] - len(self.tokens[lasts[ends[-1]]]))
-        return ends
+    def tokens_to(self, lasts: tuple, end: int) -> tuple[int, ...]:
+        """The tokens from the last emitted one to ``end``."""
+        found = []
+        while end:
+            found.append(lasts[end])
+            end -= self.sizes[lasts[end]]
+        return tuple(reversed(found))
 
-    def state(self, pending: bytes, lasts: tuple) -> State:
+    def state(self, pending: bytes, lasts: tuple, open_: tuple) -> State:
         if (found := self.states.get((lasts[0], pending))) is None:
             found = self.states[lasts[0], pending] = State()
-            found.pending, found.lasts = pending, lasts
-            found.rest = tuple(lasts[i] for i in self.path(lasts, len(pending))[-2::-1])
+            found.pending, found.lasts, found.open, found.rest = pending, lasts, open_, None
         return found
 
     def step(self, state: State, byte: int) -> tuple[tuple[int, ...], State]:
         """Work out one step and keep it."""
-        pending, lasts = state.pending + bytes([byte]), state.lasts
-        n = len(pending)
-        for size in range(min(n, self.longest), 0, -1):
-            token = self.ranks.get(pending[n - size:])
-            if token is not None and self.follows(lasts[n - size], token):
+        pending, lasts, sizes = state.pending + bytes([byte]), state.lasts, self.sizes
+        ends = [pending[i:] for i in state.open]
+        for i, end in zip(state.open, ends):
+            token = self.ranks.get(end)
+            if token is not None and self.follows(lasts[i], token):
                 break
         lasts += (token,)
-        # A later token can start only where the bytes up to here begin some token.
-        starts = [i for i in range(n) if pending[i:] in self.prefixes] + [n]
-        paths = [self.path(lasts, i) for i in starts]
-        cut = max(set(paths[0]).intersection(*paths[1:]))
-        emitted = tuple(lasts[i] for i in self.path(lasts, cut)[-2::-1])
-        state[byte] = found = (emitted, self.state(pending[cut:], lasts[cut:]))
+        still = [i for i, end in zip(state.open, ends) if end in self.prefixes] + [len(pending)]
+        # Any later token starts at an open position; the tokens on the way to all of them are final.
+        meeting = set(still)
+        while len(meeting) > 1:
+            last = max(meeting)
+            meeting.remove(last)
+            meeting.add(last - sizes[lasts[last]])
+        cut, = meeting
+        emitted = self.tokens_to(lasts, cut) if cut else ()
+        state[byte] = found = (emitted, self.state(pending[cut:], lasts[cut:], tuple(i - cut for i in still)))
         return found
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
@@ -122,6 +130,8 @@ class MergeTransducer:
             emitted, state = state.get(byte) or self.step(state, byte)
             if emitted:
                 ids += emitted
+        if state.rest is None:
+            state.rest = self.tokens_to(state.lasts, len(state.pending))
         return (*ids, *state.rest)
 
 
