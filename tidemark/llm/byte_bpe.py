@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -61,6 +62,8 @@ class MergeTransducer:
         self.restart()
 
     def restart(self) -> None:
+        for state in getattr(self, "states", {}).values():
+            state.clear()  # states refer to each other; without this they would wait for the cycle collector
         self.states: dict[tuple[int | None, bytes], State] = {}
         self.start = self.state(b"", (None,), (0,))
 
@@ -136,17 +139,24 @@ class MergeTransducer:
 
 
 class Encoder(dict):
-    """Token ids by piece of text, filled as pieces are met and bounded in size."""
+    """Token ids by piece of text, filled as pieces are met.
+
+    At half of ``PIECES`` the table becomes the older one and a new one begins, which takes over the pieces
+    that are met again; so frequent pieces are never forgotten.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.transducer = MergeTransducer(ranks)
         self.split = regex.compile(SPLIT).findall
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = self.transducer.encode(piece.encode())
+        if (ids := self.older.get(piece)) is None:
+            ids = self.transducer.encode(piece.encode())
         if len(piece) <= PIECE_LENGTH:
-            if len(self) >= PIECES:
+            if 2 * len(self) >= PIECES:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
@@ -167,6 +177,8 @@ def decode_stream(ids: Iterable[int], tokens: dict[int, bytes], step: int = 4096
 
 def _encoder(folder: str | None, name: str) -> Encoder:
     path = tokenizer_path(folder, name)
+    # The tables hold a million small objects that the cycle collector would walk through again and again.
+    gc.set_threshold(200_000, 20, 20)
     return per_worker(f"byte-bpe {path}", lambda: Encoder(read_ranks(path)))
 
 
