@@ -9,6 +9,8 @@ import importlib
 import pytest
 
 from tests.oracle import assert_same, data_dir
+from tidemark.plans import build_jobs
+from tidemark.plans.backfill import DependencyGap
 
 CASES = [
     ("window_jobs", "moving_average"), ("window_jobs", "weekday_lookback_on_everyday_grid"),
@@ -32,7 +34,7 @@ CASES = [
     ("quality_jobs", "dedupe_ticks"), ("quality_jobs", "iso_timestamps"), ("quality_jobs", "request_outcomes"),
     ("registry_jobs", "dependency_levels"), ("registry_jobs", "required_ranges"),
     ("build_jobs", "ingest_daily_close"), ("build_jobs", "vendor_bar_reconciliation"),
-    ("build_jobs", "backfill_minute_bars"), ("build_jobs", "preview_build"),
+    ("build_jobs", "backfill_minute_bars"),
 ]
 
 
@@ -42,3 +44,8 @@ def test_query_matches_statement(spark, module, name, scale):
     m = importlib.import_module(f"tidemark.plans.{module}")
     folder = data_dir(scale)
     assert_same(getattr(m, name)(spark, folder), folder, getattr(m, name.upper() + "_SQL"))
+
+
+def test_preview_fails_as_a_whole_when_a_needed_day_has_no_price(spark):
+    with pytest.raises(DependencyGap):
+        build_jobs.preview_build(spark, data_dir("sf0.001"))
