@@ -19,10 +19,11 @@ def values():
     return ODD + ["".join(rng.choice("aeinrst  ion'\n0=é中") for _ in range(200)) for _ in range(60)]
 
 
-def test_ids_equal_the_library_and_decode_to_the_text(texts, values):
-    ranks = read_ranks(tokenizer_path(None, RANK_FILE))
+@pytest.mark.parametrize("file", [RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
+def test_ids_equal_the_library_and_decode_to_the_text(texts, values, file):
+    ranks = read_ranks(tokenizer_path(None, file))
     library = tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    for r in decode_ids(encode_texts(texts(values))).collect():
+    for r in decode_ids(encode_texts(texts(values), ranks=file), ranks=file).collect():
         text = values[r.doc_id - 1] or ""
         assert r.ids == library.encode_ordinary(text) and r.text == text
 

@@ -12,9 +12,10 @@ import base64
 import codecs
 import gc
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -28,6 +29,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Limits of one worker's tables; a table that is full is emptied and fills again.
 STATES, PAIRS, PIECES, PIECE_LENGTH = 150_000, 400_000, 500_000, 64
 
+# A rank above all others, for parts that no merge joins.
+NEVER = 1 << 60
+BYTES = [bytes([b]) for b in range(256)]
+
 
 def tokenizer_path(folder: str | None, name: str) -> str:
     """The file ``name`` in ``folder``, by default the folder that TOKENIZER_DIR names in this process."""
@@ -40,6 +45,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def token_table(ranks: dict[bytes, int]) -> np.ndarray:
+    """The bytes of each token at the place of its rank."""
+    table = np.full(max(ranks.values()) + 1, None, object)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return table
+
+
 class State(dict):
     """Steps by byte: the tokens emitted and the next state.
 
@@ -51,14 +64,20 @@ class State(dict):
 
 
 class MergeTransducer:
-    """Encodes pieces of text as byte-pair merging by rank does, reading each byte once."""
+    """Encodes pieces of text as byte-pair merging by rank does, reading each byte once.
+
+    Every token of several bytes must be the join of two tokens of lower rank, as in all trained rank files.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
-        self.prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
+        # The token that some bytes are, if any, for all bytes that begin a longer token; and those that only end one.
+        self.growing = {token[:i]: ranks.get(token[:i]) for token in ranks for i in range(1, len(token))}
+        self.whole = {token: rank for token, rank in ranks.items() if token not in self.growing}
         self.pairs: dict[tuple[int | None, int], bool] = {}
+        self.edges: tuple[dict, dict] = {}, {}
         self.restart()
 
     def restart(self) -> None:
@@ -67,25 +86,42 @@ class MergeTransducer:
         self.states: dict[tuple[int | None, bytes], State] = {}
         self.start = self.state(b"", (None,), (0,))
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Plain merging: join the adjacent parts of least rank until none can be joined."""
-        parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(parts[i] + parts[i + 1], 1 << 60), i) for i in range(len(parts) - 1))
-            if rank == 1 << 60:
-                break
+    def halves(self, token: bytes) -> list[bytes]:
+        """The two parts that merging joins last to make a token."""
+        parts = [token[i:i + 1] for i in range(len(token))]
+        while len(parts) > 2:
+            _, i = min((self.ranks.get(parts[i] + parts[i + 1], NEVER), i) for i in range(len(parts) - 1))
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return [self.ranks[p] for p in parts]
-
-    def follows(self, before: int | None, token: int) -> bool:
-        """Whether merging leaves ``token`` whole and apart when it comes after ``before``."""
-        if (known := self.pairs.get((before, token))) is None:
-            if len(self.pairs) >= PAIRS:
-                self.pairs.clear()
-            alone = [token] if before is None else [before, token]
-            known = self.pairs[before, token] = self.merge(b"".join(self.tokens[t] for t in alone)) == alone
+        return parts
+
+    def edge(self, token: int, side: int) -> tuple[tuple[bytes, int], ...]:
+        """The parts that stand at the left (0) or right (1) end of a token while it is merged, from its byte to the
+        whole, each with the rank of the merge that ends it."""
+        if (known := self.edges[side].get(token)) is None:
+            part = self.tokens[token]
+            below = self.edge(self.ranks[self.halves(part)[side]], side) if len(part) > 1 else ()
+            known = self.edges[side][token] = (*below[:-1], *((p, token) for p, _ in below[-1:]), (part, NEVER))
         return known
 
+    def follows(self, before: int, token: int) -> bool:
+        """Whether merging leaves ``token`` whole and apart when it comes after ``before``.
+
+        Merges happen in the order of their ranks, and from left to right among equal ones.  So the parts at
+        both sides of the border are gone through in that order, until two of them would be joined first.
+        """
+        left, right = iter(self.edge(before, 1)), iter(self.edge(token, 0))
+        (a, a_ends), (b, b_ends) = next(left), next(right)
+        while True:
+            joined = self.ranks.get(a + b, NEVER)
+            if joined < a_ends and joined <= b_ends and joined != NEVER:
+                return False
+            if a_ends == b_ends == NEVER:
+                return True
+            if a_ends <= b_ends:
+                a, a_ends = next(left)
+            else:
+                b, b_ends = next(right)
+
     def tokens_to(self, lasts: tuple, end: int) -> tuple[int, ...]:
         """The tokens from the last emitted one to ``end``."""
         found = []
@@ -102,23 +138,39 @@ class MergeTransducer:
 
     def step(self, state: State, byte: int) -> tuple[tuple[int, ...], State]:
         """Work out one step and keep it."""
-        pending, lasts, sizes = state.pending + bytes([byte]), state.lasts, self.sizes
-        ends = [pending[i:] for i in state.open]
-        for i, end in zip(state.open, ends):
-            token = self.ranks.get(end)
-            if token is not None and self.follows(lasts[i], token):
-                break
-        lasts += (token,)
-        still = [i for i, end in zip(state.open, ends) if end in self.prefixes] + [len(pending)]
+        pending, lasts, pairs = state.pending + BYTES[byte], state.lasts, self.pairs
+        last, still = None, []
+        for i in state.open:
+            end = pending[i:]
+            if end in self.growing:
+                still.append(i)
+                token = self.growing[end]
+            else:
+                token = self.whole.get(end)
+            if last is None and token is not None:
+                if (before := lasts[i]) is None:
+                    last = token
+                else:
+                    if (apart := pairs.get((before, token))) is None:
+                        if len(pairs) >= PAIRS:
+                            pairs.clear()
+                        apart = pairs[before, token] = self.follows(before, token)
+                    if apart:
+                        last = token
+        lasts += (last,)
+        still.append(len(pending))
         # Any later token starts at an open position; the tokens on the way to all of them are final.
-        meeting = set(still)
-        while len(meeting) > 1:
-            last = max(meeting)
-            meeting.remove(last)
-            meeting.add(last - sizes[lasts[last]])
-        cut, = meeting
-        emitted = self.tokens_to(lasts, cut) if cut else ()
-        state[byte] = found = (emitted, self.state(pending[cut:], lasts[cut:], tuple(i - cut for i in still)))
+        if still[0] == 0:
+            found = (), self.state(pending, lasts, tuple(still))
+        else:
+            meeting = set(still)
+            while len(meeting) > 1:
+                end = max(meeting)
+                meeting.remove(end)
+                meeting.add(end - self.sizes[lasts[end]])
+            cut, = meeting
+            found = self.tokens_to(lasts, cut), self.state(pending[cut:], lasts[cut:], tuple([i - cut for i in still]))
+        state[byte] = found
         return found
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
@@ -166,12 +218,14 @@ class Encoder(dict):
         return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
 
 
-def decode_stream(ids: Iterable[int], tokens: dict[int, bytes], step: int = 4096) -> Iterator[str]:
-    """Text of token ids in parts; a character whose bytes lie in two tokens comes when it is complete."""
+def decode_stream(ids: np.ndarray, tokens: np.ndarray, step: int = 4096) -> Iterator[str]:
+    """Text of token ids in parts; a character whose bytes lie in two tokens comes when it is complete.
+
+    ``tokens`` holds the bytes of each token at its rank.
+    """
     machine = codecs.getincrementaldecoder("utf-8")("replace")
-    ids = list(ids)
     for i in range(0, len(ids), step):
-        yield machine.decode(b"".join(map(tokens.__getitem__, ids[i:i + step])))
+        yield machine.decode(b"".join(tokens[ids[i:i + step]].tolist()))
     yield machine.decode(b"", final=True)
 
 
@@ -188,9 +242,10 @@ def _encode(batch: pa.RecordBatch, folder: str | None, name: str) -> dict:
 
 
 def _decode(batch: pa.RecordBatch, folder: str | None, name: str) -> dict:
-    tokens = _encoder(folder, name).transducer.tokens
-    return {"ids": batch.column("ids"),
-            "text": pa.array(["".join(decode_stream(ids or [], tokens)) for ids in batch.column("ids").to_pylist()], pa.string())}
+    tokens = per_worker(f"byte-bpe tokens {tokenizer_path(folder, name)}", lambda: token_table(read_ranks(tokenizer_path(folder, name))))
+    column = batch.column("ids")
+    lists = (column.slice(i, 1).flatten().to_numpy(zero_copy_only=False) for i in range(len(column)))
+    return {"ids": column, "text": pa.array(["".join(decode_stream(ids, tokens)) for ids in lists], pa.string())}
 
 
 def encode_texts(documents: DataFrame, *, key: str = "doc_id", text: str = "text", folder: str | None = None,
