@@ -27,7 +27,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Limits of one worker's tables; a table that is full is emptied and fills again.
-STATES, PAIRS, PIECES, PIECE_LENGTH = 150_000, 400_000, 500_000, 64
+STATES, PAIRS, PIECES, PIECE_LENGTH = 300_000, 400_000, 500_000, 64
 
 # A rank above all others, for parts that no merge joins.
 NEVER = 1 << 60
@@ -158,18 +158,22 @@ class MergeTransducer:
                     if apart:
                         last = token
         lasts += (last,)
-        still.append(len(pending))
-        # Any later token starts at an open position; the tokens on the way to all of them are final.
-        if still[0] == 0:
-            found = (), self.state(pending, lasts, tuple(still))
-        else:
-            meeting = set(still)
-            while len(meeting) > 1:
-                end = max(meeting)
-                meeting.remove(end)
-                meeting.add(end - self.sizes[lasts[end]])
-            cut, = meeting
+        end = len(pending)
+        # Any later token starts at an open position or at the end; the tokens on the way to all of them are final.
+        cut, sizes = end, self.sizes
+        for i in still:
+            while cut != i:
+                if cut > i:
+                    cut -= sizes[lasts[cut]]
+                else:
+                    i -= sizes[lasts[i]]
+            if not cut:
+                break
+        still.append(end)
+        if cut:
             found = self.tokens_to(lasts, cut), self.state(pending[cut:], lasts[cut:], tuple([i - cut for i in still]))
+        else:
+            found = (), self.state(pending, lasts, tuple(still))
         state[byte] = found
         return found
 
