@@ -1,11 +1,14 @@
 """User code: retries with backoff, and the checks on what it emits."""
 
 import datetime as dt
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from tidemark.plans.backfill import SchemaViolation
-from tidemark.plans.user_code import call_with_retries, run_user_code
+from tidemark.plans.backfill import SchemaViolation, backfill
+from tidemark.plans.builders import Definition, Sources
+from tidemark.plans.user_code import call_with_retries, run_user_code, stored_by
+from tidemark.sources.dataset_store import DatasetStore
 
 
 def test_flaky_call_recovers_after_backoff():
@@ -84,3 +87,38 @@ def test_dependent_builder_split_by_key_gives_the_same_rows(spark):
     whole = dependent_builder(spark, folder, backoff=())
     split = dependent_builder(spark, folder, backoff=(), split_by=["ticker"])
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, split.collect()))
+
+
+def test_rows_of_user_code_are_stored_like_built_ones(spark, tmp_path):
+    """Closes are made up for the test; one ticker misses a day."""
+    closes = [(day, ticker, 10.0 + 1.37 * day * (k + 1)) for day in range(1, 8) for k, ticker in enumerate(["AAA", "BBB"])
+              if (day, ticker) != (4, "BBB")]
+    close = Definition("close", "1", "everyday", "1d", dt.datetime(2024, 1, 1), "close.py", (("ticker", "str"), ("close", "float")))
+    mean = Definition("mavg", "1", "everyday", "1d", dt.datetime(2024, 1, 1), "mavg.py", (("ticker", "str"), ("average", "float")))
+
+    def given(req):
+        rows = spark.createDataFrame([(dt.datetime(2024, 1, d), t, round(c, 2)) for d, t, c in closes],
+                                     "timestamp timestamp_ntz, ticker string, close double")
+        return rows.join(req.instants, "timestamp", "left_semi")
+
+    def average(row):
+        values = [Decimal(str(r["close"])) for r in row["close_rows"]]
+        return [{"ticker": row["ticker"], "average": float((sum(values) / len(values)).quantize(Decimal("0.01"), ROUND_HALF_UP))}]
+
+    def fill(store, definition, deps, builder=None):
+        return backfill(spark, store, definition, deps, Sources(), "2024-01-01", "2024-01-07", builder)
+
+    found = []
+    for label, builder in (("built", None), ("user", stored_by(average, backoff=()))):
+        store = DatasetStore(spark, str(tmp_path / label))
+        fill(store, close, [], given)
+        if builder:
+            with pytest.raises(SchemaViolation):
+                fill(store, mean, [(close, 2 * 86400)], stored_by(lambda row: [{"ticker": row["ticker"], "average": "high"}], backoff=()))
+            assert store.read("mavg", "1", list(mean.fields)).count() == 0
+        fill(store, mean, [(close, 2 * 86400)], builder)
+        assert fill(store, mean, [(close, 2 * 86400)], builder).count() == 0
+        rows = store.read("mavg", "1", list(mean.fields)).select("timestamp", "row_idx", "ticker", "average")
+        found.append(sorted(map(tuple, rows.collect())))
+    assert found[0] == found[1] and len(found[0]) == 14
+    assert found[1][0] == (dt.datetime(2024, 1, 1), 0, "AAA", 11.37)

@@ -25,9 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import payloads as pl
+from tidemark.operators import joins
 from tidemark.operators.shapes import number_within
 from tidemark.plans import dependency_jobs
 from tidemark.plans.backfill import SchemaViolation
+from tidemark.plans.builders import BuildRequest
 from tidemark.session import configure, work_dir
 from tidemark.sources.tables import Tables
 
@@ -88,6 +90,28 @@ def run_user_code(grid: DataFrame, fn: UserFunction, fields: list[tuple[str, str
     return pl.decode_fields(checked, fields).select("timestamp", "pos", *[n for n, _ in fields])
 
 
+def stored_by(fn: UserFunction, split_by: Sequence[str] = ("ticker",), backoff: Sequence[float] = DEFAULT_BACKOFF
+              ) -> Callable[[BuildRequest], DataFrame]:
+    """The ``builder`` argument that makes :func:`~tidemark.plans.backfill.backfill` store what ``fn`` returns.
+
+    ``fn`` is called once per missing instant and ``split_by`` key, with each
+    dependency's rows of that key and lookback, oldest first, as
+    ``<dependency>_rows``.  A dependency without such rows passes None.  A
+    dataset without dependencies gets one call per missing instant.
+    """
+    def build(req: BuildRequest) -> DataFrame:
+        calls = None
+        for name, rows in req.deps.items():
+            pairs = joins.lookback_pairs(req.instants, rows, req.anchor, req.step_seconds, req.offsets[name], req.end)
+            values = [c for c in rows.columns if c not in ("timestamp", "row_idx", "created_at")]
+            window = joins.collect_window(pairs, ["dep_timestamp", *values], ["dep_timestamp", "row_idx"],
+                                          f"{name}_rows", list(split_by))
+            calls = window if calls is None else calls.join(window, ["timestamp", *split_by], "full")
+        calls = req.instants.select("timestamp") if calls is None else calls
+        return run_user_code(calls, fn, list(req.definition.fields), backoff).drop("pos")
+    return build
+
+
 def _uniform(key: str) -> float:
     """A repeatable uniform draw in [0, 1) from the text ``key``."""
     return int.from_bytes(hashlib.sha256(key.encode()).digest()[:7], "big") / float(1 << 56)
