@@ -27,7 +27,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Limits of one worker's tables; a table that is full is emptied and fills again.
-STATES, PAIRS, PIECES, PIECE_LENGTH = 300_000, 400_000, 500_000, 64
+STATES, PAIRS, PIECES, PIECE_LENGTH = 200_000, 400_000, 500_000, 64
 
 # A rank above all others, for parts that no merge joins.
 NEVER = 1 << 60
