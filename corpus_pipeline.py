@@ -14,6 +14,9 @@ from tidemark.llm.arrow import read_table
 from tidemark.llm.jobs import LEAST_TOXICITY
 from tidemark.session import fresh_path
 
+# A passage of over 50 words that occurs again is taken out.
+PASSAGE_WORDS = 51
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the toxicity network, trained on the labelled ones among them, rejects."""
@@ -30,7 +33,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take out passages that several documents share, or that one repeats; ``n_chars`` follows the text."""
-    kept = suffix_dedup.remove_repeats(docs.where("doc_id is not null")).select("doc_id", F.col("kept").alias("text"))
+    kept = suffix_dedup.remove_repeats(docs.where("doc_id is not null"), words=PASSAGE_WORDS).select("doc_id", F.col("kept").alias("text"))
     edited = docs.drop("text", "n_chars").join(kept, "doc_id").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return edited.select(docs.columns).unionByName(docs.where("doc_id is null"))
 

@@ -79,6 +79,40 @@ def test_repeats_are_removed_as_a_search_of_every_passage_says(texts, monkeypatc
     assert remove_repeats(texts([])).count() == 0
 
 
+def removed_by_words(values, words):
+    """Bytes to take out of each text: a passage ends after so many whole words or 400 bytes, whichever comes first."""
+    data, seen = [t.encode() for t in values], {}
+    for number, d in enumerate(data):
+        whole = [m.span() for m in re.finditer(rb"[^\x00-\x20]+", d)]
+        for at in range(len(d)):
+            ends = [end for start, end in whole if start >= at][words - 1:words]
+            end = min([at + PASSAGE, *ends])
+            if end <= len(d):
+                seen.setdefault(d[at:end], []).append((number, at, end))
+    gone = [np.zeros(len(d), bool) for d in data]
+    for places in seen.values():
+        for number, at, end in places if len(places) > 1 else []:
+            gone[number][at:end] = True
+    return [int(g.sum()) for g in gone]
+
+
+@pytest.mark.parametrize("chunk", [1 << 20, 150])
+def test_passages_of_a_number_of_words_are_removed(texts, monkeypatch, chunk):
+    monkeypatch.setattr(suffix_dedup, "CHUNK", chunk)  # with 150, passages cross the borders of chunks
+    rng = random.Random(6)
+    shared = " ".join(words(rng, 51, 900))
+    own = [" ".join(words(rng, 60, 90_000)) for _ in range(9)]
+    fifty = " ".join(words(rng, 50, 900))
+    docs = [f"{own[0]} {shared} {own[1]}", f"{own[2]}\n{shared}\n{own[3]}", f"{own[4]} {fifty} {own[5]}", f"{own[6]}\n{fifty}\n{own[7]}"]
+    assert len(shared) < 300
+    letters = " ".join(rng.choice("abcdefgh") for _ in range(60))
+    docs += [letters, f"x{letters} y", f"{own[8]} {letters}", "long" * 120, "a " + "long" * 120, "", "one", " ".join(["same"] * 60),
+             f"cut{shared}", f"{shared}s end", shared[1:] + " and " + own[0][:90], "\t " * 210]
+    found = {r.doc_id: r for r in remove_repeats(texts(docs), words=51).collect()}
+    assert [found[i].n_removed for i in range(1, len(docs) + 1)] == removed_by_words(docs, 51)
+    assert all(shared not in found[i].kept for i in (1, 2)) and all(fifty in found[i].kept for i in (3, 4))
+
+
 def test_runs_merge_to_sorted_order_with_exact_shared_lengths():
     rng = random.Random(3)
     some = [Suffix(bytes(rng.choice(b"ab") for _ in range(rng.randrange(12))), b"", False, i, i) for i in range(300)]

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -14,3 +16,11 @@ def test_stages_keep_the_columns_and_remove_what_they_find(spark):
         assert result.count() <= before and (name == "token ids" or result.columns == columns)
         before, docs = result.count(), result
     assert before > 500 and docs.where("n_tokens != size(ids)").count() == 0
+
+
+def test_a_short_passage_of_51_words_is_taken_out_of_unrelated_documents(spark, texts):
+    shared = " ".join(f"w{i}" for i in range(51))
+    docs = texts([" ".join(f"{name}{i}" for i in range(80)) + f"\n{shared}\nend of {name}" for name in ("one", "two")])
+    docs = docs.withColumn("n_chars", F.length("text"))
+    kept = [r.text for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()]
+    assert len(shared) < 300 and len(kept) == 2 and not any("w25" in t for t in kept)
