@@ -1,11 +1,13 @@
 """Classifiers on held-out documents, and on odd texts."""
 
+import textwrap
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import quality, toxicity
-from tidemark.llm.licences import NOTICES, scan_licences
+from tidemark.llm.licences import NOTICES, RELATIVES, TEMPLATES, scan_licences
 
 
 def rates(scored, labels, name, limit):
@@ -71,3 +73,17 @@ def test_licences_are_named_and_other_uses_are_not(texts):
     assert [found[len(lines) + i].licences for i in range(1, 7)] == [[], [], [], [], [], ["apache-2.0", "mit"]]
     assert [p.number for p in found[len(lines) + 6].passages] == [0, 1, 2]
     assert scan_licences(texts([])).count() == 0
+
+
+def test_licence_texts_headers_and_names_are_found_also_over_several_lines(texts):
+    known = [(name, t) for name, ts in TEMPLATES.items() for t in ts]
+    wrapped = [(name, textwrap.fill(t, 40, initial_indent="# ", subsequent_indent="# ", break_on_hyphens=False)) for name, t in known]
+    more = [("apache-2.0", "Some words here.\nLicensed under the Apache\nLicense, Version 2.0.\nMore words."),
+            ("gpl-3.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007"),
+            ("mit", "MIT License\n\nCopyright (c) 2020 A. Writer"), ("mit", "// SPDX-License-Identifier: MIT\nint main() {}"),
+            ("bsd-3-clause", "Redistribution and use in source and binary forms")]
+    cases = known + wrapped + more
+    others = [textwrap.fill(t, 60) for t in RELATIVES] + ["SPDX-License-Identifier: ISC", "They hereby endorse the plan.\nWe redistribute food."]
+    found = {r.doc_id: r.licences for r in scan_licences(texts([t for _, t in cases] + others)).collect()}
+    assert [(t, found[i]) for i, (_, t) in enumerate(cases, 1)] == [(t, [name]) for name, t in cases]
+    assert [found[len(cases) + i] for i in range(1, len(others) + 1)] == [[] for _ in others]

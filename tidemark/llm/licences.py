@@ -34,6 +34,47 @@ NOTICES = {
     "mit": ["Released under the MIT License.", "Licensed under the MIT License."],
     "mpl-2.0": ["This file is subject to the terms of the Mozilla Public License, version 2.0.", "Released under the MPL 2.0."],
 }
+# Sentences of the licences themselves, their titles and the headers that they ask for in source files.
+TEXTS = {
+    "apache-2.0": ["Apache License, Version 2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+                   'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+                   "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
+    "bsd-3-clause": ["BSD 3-Clause License", "Redistribution and use in source and binary forms",
+                     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+                     "following conditions are met:",
+                     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+                     "derived from this software without specific prior written permission."],
+    "cc-by-4.0": ["Creative Commons Attribution 4.0 International Public License", "Creative Commons Attribution 4.0 International"],
+    "cc-by-nc-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International Public License",
+                     "Creative Commons Attribution-NonCommercial 4.0 International"],
+    "cc-by-sa-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International Public License",
+                     "Creative Commons Attribution-ShareAlike 4.0 International"],
+    "cc0-1.0": ["Creative Commons CC0 1.0 Universal", "CC0 1.0 Universal",
+                "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work under CC0."],
+    "gpl-2.0": ["GNU General Public License Version 2, June 1991",
+                "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."],
+    "gpl-3.0": ["GNU General Public License Version 3, 29 June 2007",
+                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "lgpl-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007",
+                 "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+                 "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "mit": ["MIT License", "The MIT License (MIT)",
+            'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files '
+            '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, '
+            "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do "
+            "so, subject to the following conditions:"],
+    "mpl-2.0": ["Mozilla Public License Version 2.0",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."],
+}
+SPDX = {"apache-2.0": ["Apache-2.0"], "bsd-3-clause": ["BSD-3-Clause"], "cc-by-4.0": ["CC-BY-4.0"], "cc-by-nc-4.0": ["CC-BY-NC-4.0"],
+        "cc-by-sa-4.0": ["CC-BY-SA-4.0"], "cc0-1.0": ["CC0-1.0"], "gpl-2.0": ["GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later"],
+        "gpl-3.0": ["GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later"], "lgpl-3.0": ["LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later"],
+        "mit": ["MIT"], "mpl-2.0": ["MPL-2.0"]}
+# All texts by which a family is learnt and confirmed.
+TEMPLATES = {name: [*notices, *TEXTS[name], *(f"SPDX-License-Identifier: {i}" for i in SPDX[name])] for name, notices in NOTICES.items()}
 # Passages that use the same words without granting any of these licences.
 OTHERS = ["The driver held a valid license for two years.", "All rights reserved.", "The shop is licensed to sell beer.",
           "You need written permission to enter the public garden.", "Version 2.0 of the program was released in May.",
@@ -41,9 +82,17 @@ OTHERS = ["The driver held a valid license for two years.", "All rights reserved
           "This work is not licensed for any use.", "The new version 3 works well.", "Creative work is common here.",
           "Licensed under terms that are agreed with each customer.", "The software license agreement ends in June.",
           "Students at MIT released a report.", "The domain is open to the public.", "Released under his own name."]
+# Notices of other licences that differ from one of these in few words.
+RELATIVES = ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+             "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+             "GNU Affero General Public License Version 3, 19 November 2007",
+             "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+             "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."]
 UNKNOWN = "unknown"
-# Every notice has one of these stems, so a passage without any cannot be confirmed and is not scored.
-STEMS = r"(?i)licen[cs]|\bcc0\b|\bmpl\b|\bgpl\b"
+# Every template has one of these stems, so a passage without any cannot be confirmed and is not scored.
+STEMS = r"(?i)licen[cs]|\bcc0\b|\bmpl\b|\bgpl\b|redistribut|\bhereby\b|creative\s+commons|endorse"
+# Where a sentence ends: at an empty line, or after its last mark ("v. 2.0" goes on).
+SENTENCE_END = r"\n\s*\n|(?<=[.!?])\s+(?=[^\s\d])"
 WORD = r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"
 LEAST_PROBABILITY, LEAST_SHARE = 0.5, 0.7
 _python_word = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
@@ -58,25 +107,26 @@ def grams_of(text: str) -> list[str]:
 def train_licences(seed: int = 9) -> tuple[dict[str, list[float]], list[str]]:
     """Weights by n-gram (one per class; the empty n-gram is the bias) and the classes.
 
-    Each notice is learnt whole, with words left out and among other words; every fifth example is
+    Each template is learnt whole, with words left out and among other words; every fifth example is
     kept apart to calibrate how sharp the probabilities are.
     """
     rng = np.random.default_rng(seed)
     classes = [*NOTICES, UNKNOWN]
     noise = [w for text in OTHERS for w in text.split()]
     examples = []
-    for name, texts in [*NOTICES.items(), (UNKNOWN, OTHERS)]:
+    for name, texts in [*TEMPLATES.items(), (UNKNOWN, OTHERS), (UNKNOWN, RELATIVES)]:
         for text in texts:
-            for i in range(30 if name != UNKNOWN else 12):
-                words = [w for w in text.split() if i == 0 or rng.random() > (0.08 if name != UNKNOWN else 0.3)]
+            for i in range(30 if texts is not OTHERS else 12):
+                words = [w for w in text.split() if i == 0 or rng.random() > (0.08 if texts is not OTHERS else 0.3)]
                 before, after = (rng.choice(noise, rng.integers(0, 6)).tolist() if i % 2 else [] for _ in "ab")
                 examples.append((classes.index(name), grams_of(" ".join([*before, *words, *after]))))
-    names = sorted({g for _, found in examples for g in found})
+    # Pairs that only the left out or added words made are chance and get no weight.
+    names = sorted({g for texts in [*TEMPLATES.values(), OTHERS, RELATIVES] for text in texts for g in grams_of(text)})
     at = {g: i for i, g in enumerate(["", *names])}
     x = np.zeros((len(examples), len(at)))
     x[:, 0] = 1
     for row, (_, found) in zip(x, examples):
-        row[[at[g] for g in found]] = 1
+        row[[at[g] for g in found if g in at]] = 1
     y = np.eye(len(classes))[[c for c, _ in examples]]
     learnt = np.arange(len(examples)) % 5 != 0
     weights = np.zeros((len(at), len(classes)))
@@ -98,17 +148,20 @@ def scan_licences(documents: DataFrame, *, key: str = "doc_id", text: str = "tex
 
     ``licences`` holds the confirmed families in order of name, ``passages`` each scored passage with
     its number, class, probability and the share of the best template found in it.  A passage is a
-    line.  Null and empty texts and texts without licence words have empty arrays.
+    line, or a sentence that runs over several lines; these are numbered on after the lines.  Null and empty texts and texts without licence words have empty arrays.
     """
     spark = documents.sparkSession
     weights, classes = train_licences()
     table = spark.createDataFrame([(g, w) for g, w in weights.items() if g], "gram string, weights array<double>")
-    templates = spark.createDataFrame([(name, [grams_of(t) for t in texts]) for name, texts in NOTICES.items()],
+    templates = spark.createDataFrame([(name, [grams_of(t) for t in texts]) for name, texts in TEMPLATES.items()],
                                       "licence string, templates array<array<string>>")
     docs = documents.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("value"))
-    lines = F.filter(F.transform(F.split("value", "\n"), lambda line, i: F.struct(i.alias("number"), line.alias("line"))),
-                     lambda p: p["line"].rlike(STEMS))
-    # Only lines with a licence word become rows; a document without any stays as one row without a line.
+    count = F.size(F.split("value", "\n"))
+    lines = F.transform(F.split("value", "\n"), lambda line, i: F.struct(i.alias("number"), line.alias("line")))
+    sentences = F.filter(F.transform(F.split("value", SENTENCE_END), lambda line, i: F.struct((count + i).alias("number"), line.alias("line"))),
+                         lambda p: F.trim(p["line"]).contains("\n"))
+    lines = F.filter(F.concat(lines, sentences), lambda p: p["line"].rlike(STEMS))
+    # Only passages with a licence word become rows; a document without any stays as one row without a passage.
     passages = docs.select("row", "key", F.explode_outer(F.when(F.col("value").rlike(STEMS), lines)).alias("p"))
     words = F.regexp_extract_all(F.lower("p.line"), F.lit(WORD), F.lit(0))
     pairs = F.zip_with("words", F.slice("words", 2, 1 << 30), lambda a, b: F.concat_ws(" ", a, b))
