@@ -5,9 +5,9 @@ import random
 import pytest
 import tiktoken
 
-from tidemark.llm import byte_bpe
+from tidemark.llm import byte_bpe, token_counts
 from tidemark.llm.byte_bpe import RANK_FILE, SPLIT, decode_ids, encode_texts, read_ranks, tokenizer_path
-from tidemark.llm.token_counts import TOKENIZER_FILE, count_tokens, load_tokenizer
+from tidemark.llm.token_counts import TOKENIZER_FILE, count_tokens, frequent_pieces, load_tokenizer
 
 ODD = ["", None, " ", "a", "   x", "x   ", "it's we'll 'tis", "äöü ß 中文 \U0001f600\U0001f601", "\r\n\t \n\n", "a" * 3000, "=" * 700, "1234567 89",
        "before <|endoftext|> after", "é ‍\u0000 end"]
@@ -44,3 +44,9 @@ def test_counts_equal_the_library(texts, values):
         assert (r.n_bytes, r.n_tokens) == (len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False).ids))
     assert count_tokens(texts([])).count() == 0
     assert encode_texts(texts([])).count() == 0
+
+
+def test_frequent_pieces_come_from_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "FREQUENT", 2)
+    sorted_by_language = [("one one",)] * 2100 + [("zwei" + " zwei" * 9,)] * 2100
+    assert frequent_pieces(spark.createDataFrame(sorted_by_language, "value string")) == [" zwei", " one"]

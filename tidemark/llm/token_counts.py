@@ -1,26 +1,28 @@
-"""Token counts of whole texts, without moving a single pre-token between machines.
+"""Token counts of whole texts, without a shuffle of their pre-tokens.
 
-Most pre-tokens are a few frequent words.  Their token counts are worked out once and broadcast as a
-small hash table; every other pre-token is encoded where it is met and remembered in that worker.
+Most pre-tokens are a few frequent words.  Each partition names its own frequent ones, and only these short
+lists are merged.  Their token counts are worked out once and broadcast as a small hash table; every other pre-token is encoded where it is met and remembered in that worker.
 """
 
 from __future__ import annotations
 
 import os
 from collections import Counter
+from collections.abc import Iterator
 from typing import Any
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.llm.arrow import as_texts, key_type, keyed, per_worker, small_batches
 from tidemark.llm.byte_bpe import SPLIT, tokenizer_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Frequent pre-tokens in the broadcast table (about 2 MB) and the texts they are taken from.  Both
-# bound only how much is known beforehand; counts never depend on them.
-FREQUENT, WARM_TEXTS = 30_000, 2_000
+# Frequent pre-tokens in the broadcast table (about 2 MB) and in each partition's list.  This bounds only
+# how much is known beforehand; counts never depend on it.
+FREQUENT = 30_000
 # Other pre-tokens that one worker remembers; when full, they are forgotten and learnt again.
 REMEMBERED, PIECE_LENGTH = 400_000, 64
 
@@ -62,11 +64,23 @@ def load_tokenizer(path: str) -> Any:
     return tokenizer
 
 
-def frequent_lengths(texts: list[str], tokenizer: Any, limit: int = FREQUENT) -> dict[str, int]:
-    """Token counts of the most frequent pre-tokens of some texts."""
-    lengths = Lengths(tokenizer, {})
-    pieces = Counter(p for text in texts for p in lengths.split(text))
-    return {p: lengths[p] for p, _ in pieces.most_common(limit) if len(p) <= PIECE_LENGTH}
+def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The most frequent pre-tokens of a partition; when too many are held, the rarer ones are let go."""
+    split, pieces = regex.compile(SPLIT).findall, Counter()
+    for batch in batches:
+        for text in as_texts(batch.column("value")):
+            pieces.update(split(text))
+            if len(pieces) > REMEMBERED:
+                pieces = Counter(dict(pieces.most_common(REMEMBERED // 2)))
+    found = [(p, n) for p, n in pieces.most_common(FREQUENT) if len(p) <= PIECE_LENGTH]
+    yield pa.RecordBatch.from_pydict({"piece": pa.array([p for p, _ in found], pa.string()), "n": pa.array([n for _, n in found], pa.int64())})
+
+
+def frequent_pieces(texts: DataFrame) -> list[str]:
+    """The most frequent pre-tokens of all texts in the column ``value``."""
+    lists = texts.select("value").mapInArrow(_frequent, "piece string, n bigint")
+    merged = lists.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(FREQUENT)
+    return [r.piece for r in merged.select("piece").collect()]
 
 
 def count_tokens(documents: DataFrame, *, key: str = "doc_id", text: str = "text", folder: str | None = None,
@@ -79,8 +93,8 @@ def count_tokens(documents: DataFrame, *, key: str = "doc_id", text: str = "text
     spark = documents.sparkSession
     small_batches(spark)
     pairs = keyed(documents, key, text)
-    warm = [r[0] for r in pairs.select("value").limit(WARM_TEXTS).collect() if r[0]]
-    shared = spark.sparkContext.broadcast(frequent_lengths(warm, load_tokenizer(tokenizer_path(folder, tokenizer))))
+    known = Lengths(load_tokenizer(tokenizer_path(folder, tokenizer)), {})
+    shared = spark.sparkContext.broadcast({p: known[p] for p in frequent_pieces(pairs)})
 
     def count(batches):
         path = tokenizer_path(folder, tokenizer)
