@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, decontamination, jaccard_join, licences, neighbours, quality, suffix_dedup, token_counts, toxicity, warc
+from tidemark.llm import (byte_bpe, decontamination, first_passages, hard_negatives, jaccard_join, licences, neighbours, quality, suffix_dedup,
+                          token_counts, toxicity, vector_codes, warc)
 from tidemark.llm.arrow import read_table
 from tidemark.session import fresh_path
 
@@ -77,3 +80,26 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is left without passages that occur elsewhere, and a digest of it."""
     found = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, after every seventh vector has moved to the next label."""
+    rows = read_table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = rows.withColumn("label", moved)
+    found = hard_negatives.hard_negatives(rows, rows.where(F.col("vec_id") % 100 == 0))
+    return found.select(F.col("anchor").alias("anchor_id"), F.col("positive").alias("positive_id"), "rank",
+                        F.col("negative").alias("negative_id"), "positive_score", "negative_score")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector with its error, and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.select(F.col("key").alias("vec_id"), "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def first_held_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without passages that an earlier one holds, and a digest of it."""
+    found = first_passages.keep_first_passages(read_table(spark, folder, "documents"))
+    return found.select(F.col("key").alias("doc_id"), "n_words", "n_removed", F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))
