@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import fresh_path
+
 # Rows and bytes of one Arrow batch.  Rows are whole documents, pages or archives, so batches are kept small.
 BATCH_ROWS, BATCH_BYTES = 256, "16m"
 
@@ -27,6 +29,18 @@ def small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared folder; the shuffle files that it was made from are dropped at once."""
+    spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    path, before = fresh_path(spark, "step"), spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def per_worker(name: str, build: Callable[[], Any]) -> Any:
     """What ``build`` makes, kept under ``name`` for the life of a Python worker.
 

@@ -21,9 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrow import as_bytes, small_batches
+from tidemark.llm.arrow import as_bytes, small_batches, written
 from tidemark.llm.shingles import mixed, powers
-from tidemark.session import work_dir
 
 WORDS, SEED = 13, 5
 # Words before a seed that a run through it can hold, and all words of a place.
@@ -199,7 +198,7 @@ def with_first(places: DataFrame, by: list[str]) -> DataFrame:
 
     The first holders are written down before the join, so that Spark can split a place that very many documents share.
     """
-    return places.join(places.groupBy(*by).agg(F.min("doc").alias("first")).checkpoint(), by)
+    return places.join(written(places.groupBy(*by).agg(F.min("doc").alias("first"))), by)
 
 
 def keep_first_passages(documents: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -211,23 +210,22 @@ def keep_first_passages(documents: DataFrame, *, key: str = "doc_id", text: str
     each on its own, never because of each other.
     """
     spark = documents.sparkSession
-    work_dir(spark)
     small_batches(spark)
     docs = documents.select(F.col(f"`{key}`").cast("bigint").alias("doc"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text")).withColumn("copy", F.xxhash64("text"))
     found = docs.where("doc is not null").mapInArrow(find_seeds, "doc bigint, copy bigint, at int, seed bigint, place bigint")
-    shared = (found.groupBy("seed").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), (F.min("place") == F.max("place")).alias("alike"))
-              .where("first < last").drop("last").checkpoint())
-    places = found.join(shared, "seed").where("not alike or doc > first").checkpoint()
+    shared = written(found.groupBy("seed").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), (F.min("place") == F.max("place")).alias("alike"))
+                     .where("first < last").drop("last"))
+    places = written(found.join(shared, "seed").where("not alike or doc > first"))
     whole = [F.col("at") - BEFORE, F.col("at") - BEFORE + PLACE]
     marks = [places.where("alike").select("doc", "copy", *whole)]
-    unlike = with_first(places.where("not alike").drop("first"), ["seed", "place"]).select("doc", "copy", "at", "seed", "first").checkpoint()
+    unlike = written(with_first(places.where("not alike").drop("first"), ["seed", "place"]).select("doc", "copy", "at", "seed", "first"))
     marks.append(unlike.where("doc > first").select("doc", "copy", *whole))
     holders = unlike.where("doc = first")
     crowded = holders.groupBy("seed").agg(F.count("*").alias("n")).where(F.col("n") > SHARD).select("seed", F.lit(True).alias("crowded"))
     asked = (holders.join(crowded, "seed", "left").groupBy("doc", "copy")
              .agg(F.collect_list(F.struct("at", "seed", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("places")))
-    cut = (docs.join(asked, ["doc", "copy"]).select("doc", "copy", "text", "places")
-           .mapInArrow(cut_places, "doc bigint, copy bigint, start int, seed bigint, words binary").checkpoint())
+    cut = written(docs.join(asked, ["doc", "copy"]).select("doc", "copy", "text", "places")
+                  .mapInArrow(cut_places, "doc bigint, copy bigint, start int, seed bigint, words binary"))
     marks.append(cut.where("words is not null").repartition("seed").sortWithinPartitions("seed", "doc")
                  .mapInArrow(stream_shards, "doc bigint, copy bigint, start int, stop int"))
     marks.append(with_first(cut.where("words is null").drop("words"), ["seed"]).where("doc > first").select("doc", "copy", "start", F.col("start") + WORDS))
