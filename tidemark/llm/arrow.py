@@ -42,15 +42,18 @@ def written(df: DataFrame) -> DataFrame:
 
 
 def per_worker(name: str, build: Callable[[], Any]) -> Any:
-    """What ``build`` makes, kept under ``name`` for the life of a Python worker.
+    """What ``build`` makes, kept under ``name`` while a Python worker serves the operator that asked for it.
 
-    Tasks that follow each other in a worker reuse it; only the newest four are kept.
+    Tasks that follow each other in a worker reuse it.  Before a new object is built, those of other
+    operators are dropped, and so are all but the newest of this one, so that the tables of earlier
+    stages do not stay in memory beside it.
     """
     if name not in _built:
-        while len(_built) >= 4:
-            _built.pop(next(iter(_built)))
-        _built[name] = build()
-    return _built[name]
+        own = [n for n, (module, _) in _built.items() if module == build.__module__]
+        for old in set(_built) - set(own[-1:]):
+            del _built[old]
+        _built[name] = build.__module__, build()
+    return _built[name][1]
 
 
 def keyed(df: DataFrame, key: str, value: str) -> DataFrame:
