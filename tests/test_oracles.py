@@ -35,6 +35,8 @@ CASES = [
     ("registry_jobs", "dependency_levels"), ("registry_jobs", "required_ranges"),
     ("build_jobs", "ingest_daily_close"), ("build_jobs", "vendor_bar_reconciliation"),
     ("build_jobs", "backfill_minute_bars"),
+    ("dependency_jobs", "asof_dependency_join"), ("dependency_jobs", "session_lookback_join"),
+    ("gap_jobs", "missing_ranges"), ("gap_jobs", "requested_gaps"), ("record_jobs", "clean_stored_records"),
 ]
 
 

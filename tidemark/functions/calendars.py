@@ -132,6 +132,23 @@ def filter_open(df: DataFrame, ts_col: str, calendar: str, closures: DataFrame |
     return df.join(own, F.col(ts_col) == F.col("_session"), "left_semi")
 
 
+def with_open_flag(df: DataFrame, closures: DataFrame, sessions: DataFrame, out_col: str = "is_open") -> DataFrame:
+    """Add ``out_col``: whether ``timestamp`` is open in the calendar that the row's own ``calendar`` column names.
+
+    Closures and sessions are calendar tables, so they are broadcast and the rows stay where they are.
+    """
+    closed = bounded_broadcast(closed_dates(closures).select(F.col("date").alias("_date"), F.lit(True).alias("_closed")))
+    own = bounded_broadcast(sessions.select("calendar", F.col("session_ts").alias("timestamp")).distinct().withColumn("_session", F.lit(True)))
+    c, weekday = F.col("calendar"), is_open_simple("timestamp", WEEKDAY)
+    is_open = (F.when(c == EVERYDAY, tf.is_midnight("timestamp"))
+               .when(c == WEEKDAY, weekday)
+               .when(c == ALWAYS_OPEN, F.lit(True))
+               .when(c == NYSE_DAILY, weekday & F.col("_closed").isNull())
+               .otherwise(F.col("_session").isNotNull()))
+    return (df.withColumn("_date", F.col("timestamp").cast("date")).join(closed, "_date", "left").join(own, ["calendar", "timestamp"], "left")
+            .withColumn(out_col, is_open).drop("_date", "_closed", "_session"))
+
+
 def next_open(spark: SparkSession, df: DataFrame, ts_col: str, calendar: str,
               closures: DataFrame | None = None, sessions: DataFrame | None = None,
               out_col: str = "next_open") -> DataFrame:

@@ -30,6 +30,8 @@ from pyspark.sql import types as T
 PAYLOAD_MAP = "map<string,variant>"
 RAW_MAP = "map<string,string>"
 NUMERIC_TEXT_INTEGER = r"^-?[0-9]+\z"
+# A key that reads "end", with or without escapes.
+END_KEY = r'"(?:[end]|\\u[0-9A-Fa-f]{4})+"\s*:'
 
 # Spark type of each declared field type.
 SPARK_TYPES = {"str": T.StringType(), "int": T.LongType(), "float": T.DoubleType(), "bool": T.BooleanType()}
@@ -47,8 +49,13 @@ def whole_json(wrapped: Column) -> Column:
 
 
 def wrap(data: Column) -> Column:
-    """Parse of a text as the value ``v`` of an object that ends with ``end``; null when that is not JSON."""
-    return F.try_parse_json(F.concat(F.lit('{"v":'), data, F.lit(',"end":0}')))
+    """Parse of a text as the value ``v`` of an object that ends with ``end``; null when that is not JSON.
+
+    A text could close the object itself and go on with anything.  For that it needs a key ``end`` of its own, so
+    texts that hold one must also be JSON between brackets, where what follows their first value cannot pass too.
+    """
+    alone = ~data.rlike(END_KEY) | F.try_parse_json(F.concat(F.lit("["), data, F.lit("]"))).isNotNull()
+    return F.when(alone, F.try_parse_json(F.concat(F.lit('{"v":'), data, F.lit(',"end":0}'))))
 
 
 def parse_payload(data: Column | str) -> Column:

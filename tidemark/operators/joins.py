@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import timefns as tf
 from tidemark.session import bounded_broadcast
+from tidemark.operators.running import running
 from tidemark.operators.windows import window_targets
 
 __all__ = ["window_targets", "dependency_join", "lookback_pairs", "collect_window", "window_gaps",
-           "range_semi_join", "range_pairs"]
+           "range_semi_join", "range_pairs", "asof_instants"]
 
 
 def dependency_join(grid: DataFrame, dep: DataFrame) -> DataFrame:
@@ -74,6 +75,17 @@ def window_gaps(grid: DataFrame, dep: DataFrame, anchor, step_seconds: int, offs
     return grid.select("timestamp").join(covered, "timestamp", "left_anti")
 
 
+def asof_instants(grid: DataFrame, stored: DataFrame) -> DataFrame:
+    """``timestamp, dep_timestamp``: for each grid instant the latest stored instant at or before it, however old.
+
+    Grid instants before the first stored one are left out.  Only distinct instants are sorted, never rows.
+    """
+    marks = stored.select("timestamp", F.col("timestamp").alias("_at"), F.lit(False).alias("_grid")).distinct().unionByName(
+        grid.select("timestamp", F.lit(None).cast("timestamp_ntz").alias("_at"), F.lit(True).alias("_grid")))
+    carried = running(marks, [], "timestamp", {"dep_timestamp": "_at"}, F.max)
+    return carried.where(F.col("_grid") & F.col("dep_timestamp").isNotNull()).select("timestamp", "dep_timestamp")
+
+
 def _bucket(ts: Column, width_micros: int) -> Column:
     return F.floor(tf.epoch_micros(ts) / F.lit(width_micros)).cast("bigint")
 

@@ -65,27 +65,13 @@ def off_grid_rows(spark: SparkSession, folder: str) -> DataFrame:
     defs = bounded_broadcast(t.dataset_catalog.dropDuplicates(["name", "version"]).select(
         F.col("name").alias("dataset_name"), F.col("version").alias("dataset_version"), "calendar",
         tf.step_seconds_col("granularity").alias("_step"), F.col("start_date").cast("timestamp_ntz").alias("_start")))
-    closed = bounded_broadcast(cal.closed_dates(t.market_closures).select(F.col("date").alias("_date"),
-                                                                    F.lit(True).alias("_closed")))
-    sessions = bounded_broadcast(t.custom_sessions.select("calendar", F.col("session_ts").alias("timestamp"))
-                           .distinct().withColumn("_session", F.lit(True)))
     rows = (stored.stored_instants(t.daily_bars, t.series_rows)
-            .groupBy(*KEY, "timestamp").agg(F.count(F.lit(1)).alias("rows"))
-            .join(defs, KEY)
-            .withColumn("_date", F.col("timestamp").cast("date"))
-            .join(closed, "_date", "left")
-            .join(sessions, ["calendar", "timestamp"], "left"))
-    c = F.col("calendar")
-    weekday_open = tf.is_midnight("timestamp") & ~tf.is_weekend("timestamp")
-    is_open = (F.when(c == cal.EVERYDAY, tf.is_midnight("timestamp"))
-               .when(c == cal.WEEKDAY, weekday_open)
-               .when(c == cal.ALWAYS_OPEN, F.lit(True))
-               .when(c == cal.NYSE_DAILY, weekday_open & F.col("_closed").isNull())
-               .otherwise(F.col("_session").isNotNull()))
+            .groupBy(*KEY, "timestamp").agg(F.count(F.lit(1)).alias("rows")).join(defs, KEY))
+    rows = cal.with_open_flag(rows, t.market_closures, t.custom_sessions)
     since = tf.epoch_micros("timestamp") - tf.epoch_micros("_start")
     on_step = F.pmod(since, F.col("_step") * F.lit(tf.MICROS_PER_SECOND)) == 0
     reason = (F.when(F.col("timestamp") < F.col("_start"), "before_start")
-              .when(~is_open, "closed")
+              .when(~F.col("is_open"), "closed")
               .when(~on_step, "off_step"))
     return (rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select(*KEY, "timestamp", "reason", "rows"))
@@ -145,27 +131,30 @@ def iso_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 VERSION_PATTERN = r"^(0|[1-9][0-9]*)\.(0|[1-9][0-9]*)\.(0|[1-9][0-9]*)\z"
 
 
-def request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Classify each request: missing bounds, bad version, bad times, unknown dataset, or accepted."""
-    configure(spark)
-    t = Tables(spark, folder)
-    declared = bounded_broadcast(t.dataset_catalog.select(
-        F.col("name").alias("dataset_name"), F.col("version").alias("_version")).distinct()
-        .withColumn("_declared", F.lit(True)))
-    req = (t.build_requests
-           .withColumn("_version", tf.strip(F.col("dataset_version")))
+def classify_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``version`` (as declared), ``verdict`` and the parsed bounds ``start_ts`` and ``end_ts`` to each request."""
+    declared = bounded_broadcast(catalog.select(F.col("name").alias("dataset_name"), "version").distinct()
+                                 .withColumn("_declared", F.lit(True)))
+    req = (requests.withColumn("version", tf.strip(F.col("dataset_version")))
            .withColumn("_s", tf.parse_iso("start_text")).withColumn("_e", tf.parse_iso("end_text"))
-           .join(declared, ["dataset_name", "_version"], "left"))
+           .join(declared, ["dataset_name", "version"], "left"))
     verdict = (F.when(F.col("start_text").isNull() | F.col("end_text").isNull(), "missing_param")
-               .when(~F.col("_version").rlike(VERSION_PATTERN), "bad_version")
+               .when(~F.col("version").rlike(VERSION_PATTERN), "bad_version")
                .when(F.col("_s").isNull() | F.col("_e").isNull(), "bad_time")
                .when(F.col("_declared").isNull(), "unknown_dataset")
                .otherwise("ok"))
     both = F.col("_s").isNotNull() & F.col("_e").isNotNull()
-    return req.select("request_id", verdict.alias("verdict"), F.when(both, F.col("_s")).alias("start_ts"),
+    return req.select(*requests.columns, "version", verdict.alias("verdict"), F.when(both, F.col("_s")).alias("start_ts"),
                       F.when(both, F.col("_e")).alias("end_ts"))
 
 
+def request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Classify each request: missing bounds, bad version, bad times, unknown dataset, or accepted."""
+    configure(spark)
+    t = Tables(spark, folder)
+    return classify_requests(t.build_requests, t.dataset_catalog).select("request_id", "verdict", "start_ts", "end_ts")
+
+
 def synthetic_multi_ohlc(spark: SparkSession, folder: str, start="2024-01-01", end="2024-06-30") -> DataFrame:
     """Repeatable synthetic bars for every ticker of the tick feed at every everyday midnight.
 

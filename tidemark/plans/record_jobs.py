@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import calendars as cal
 from tidemark.functions import payloads as pl
 from tidemark.operators.shapes import number_within
-from tidemark.session import configure, fresh_path
+from tidemark.session import bounded_broadcast, configure, fresh_path, work_dir
 from tidemark.sources import stored
 from tidemark.sources.tables import Tables
 
@@ -72,6 +73,49 @@ def import_stored_records(spark: SparkSession, folder: str, out_root: str | None
     return import_records(t.series_rows, t.dataset_catalog, out_root)
 
 
+def removal_reasons(records: DataFrame, catalog: DataFrame, closures: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Add ``reason``: why no correct build would have left this record, or null.
+
+    The first that applies: ``undeclared``, ``before_start``, ``closed`` (the calendar is not open then),
+    ``bad_payload``, or ``copy`` (the same text was written for that instant before).  Equal rows written
+    together stay, since a cross-section may repeat a row.
+    """
+    defs = bounded_broadcast(catalog.dropDuplicates(["name", "version"]).select(
+        F.col("name").alias("dataset_name"), F.col("version").alias("dataset_version"), "calendar", F.col("start_date").cast("timestamp_ntz").alias("_start")))
+    same = ["dataset_name", "dataset_version", "timestamp", "data"]
+    # Only texts written more than once take part in the join; written down first, so that Spark can split one with very many copies.
+    repeated = (records.groupBy(*same).agg(F.min("created_at").alias("_first"), F.max("created_at").alias("_last"))
+                .where("_first < _last").drop("_last").checkpoint())
+    checked = pl.check_records(records, catalog).drop("payload", "fields", "field").join(defs, ["dataset_name", "dataset_version"], "left")
+    checked = cal.with_open_flag(checked, closures, sessions).join(repeated, same, "left")
+    reason = (F.when(F.col("error") == "undeclared_dataset", "undeclared")
+              .when(F.col("timestamp") < F.col("_start"), "before_start")
+              .when(~F.col("is_open"), "closed")
+              .when(F.col("error").isNotNull(), "bad_payload")
+              .when(F.col("created_at") > F.col("_first"), "copy"))
+    return checked.select(*records.columns, reason.alias("reason"))
+
+
+def clean_records(records: DataFrame, catalog: DataFrame, closures: DataFrame, sessions: DataFrame, out_root: str) -> DataFrame:
+    """Write the records worth keeping to ``<out_root>/records`` and the others, with their reason, to ``<out_root>/quarantine``.
+
+    Returns the quarantine.  The given records are only read, so a failed job leaves them as they were.
+    """
+    work_dir(records.sparkSession)
+    judged = removal_reasons(records, catalog, closures, sessions).checkpoint()
+    judged.where("reason is null").drop("reason").write.mode("errorifexists").parquet(f"{out_root}/records")
+    judged.where("reason is not null").write.mode("errorifexists").parquet(f"{out_root}/quarantine")
+    return records.sparkSession.read.schema(judged.schema).parquet(f"{out_root}/quarantine")
+
+
+def clean_stored_records(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Clean the record table; one row per removed record with its reason."""
+    configure(spark)
+    t = Tables(spark, folder)
+    removed = clean_records(t.series_rows, t.dataset_catalog, t.market_closures, t.custom_sessions, out_root or fresh_path(spark, "cleaned"))
+    return removed.select("id", "reason")
+
+
 def json_payload(spark: SparkSession, folder: str, name: str = "sig-mixed", version: str = "2.0.0") -> DataFrame:
     """Valid payloads of a dataset decoded into one typed column per declared field."""
     configure(spark)
@@ -239,3 +283,17 @@ t AS (SELECT dataset_name, dataset_version, key,
       UNION ALL SELECT dataset_name, dataset_version, NULL, 'invalid' FROM j WHERE NOT obj)
 SELECT dataset_name, dataset_version, key, json_type, count(*) AS rows FROM t GROUP BY ALL
 """
+
+CLEAN_STORED_RECORDS_SQL = "WITH" + _check_sql() + """,
+w AS (SELECT c.*, d.calendar, d.start_date, min(c.created_at) OVER (PARTITION BY c.dataset_name, c.dataset_version, c."timestamp", c.data) AS first,
+        c."timestamp" = CAST(CAST(c."timestamp" AS DATE) AS TIMESTAMP) AS midnight, dayofweek(c."timestamp") IN (0, 6) AS weekend,
+        CAST(c."timestamp" AS DATE) IN (SELECT closed_date FROM market_closures WHERE calendar = 'nyse-daily') AS closed,
+        EXISTS (SELECT 1 FROM custom_sessions s WHERE s.calendar = d.calendar AND s.session_ts = c."timestamp") AS session
+      FROM c LEFT JOIN (SELECT DISTINCT name, version, calendar, start_date FROM dataset_catalog) d
+        ON d.name = c.dataset_name AND d.version = c.dataset_version),
+r AS (SELECT id, CASE WHEN calendar IS NULL THEN 'undeclared' WHEN "timestamp" < start_date THEN 'before_start'
+        WHEN NOT CASE calendar WHEN 'everyday' THEN midnight WHEN 'weekday' THEN midnight AND NOT weekend WHEN 'always-open' THEN true
+                   WHEN 'nyse-daily' THEN midnight AND NOT weekend AND NOT closed ELSE session END THEN 'closed'
+        WHEN error IS NOT NULL THEN 'bad_payload' WHEN created_at > first THEN 'copy' END AS reason FROM w)
+SELECT id, reason FROM r WHERE reason IS NOT NULL
+"""
