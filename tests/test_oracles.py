@@ -36,7 +36,7 @@ CASES = [
     ("build_jobs", "ingest_daily_close"), ("build_jobs", "vendor_bar_reconciliation"),
     ("build_jobs", "backfill_minute_bars"),
     ("dependency_jobs", "asof_dependency_join"), ("dependency_jobs", "session_lookback_join"),
-    ("gap_jobs", "missing_ranges"), ("gap_jobs", "requested_gaps"), ("record_jobs", "clean_stored_records"),
+    ("gap_jobs", "missing_ranges"), ("gap_jobs", "requested_gaps"), ("build_jobs", "bars_at_all_steps"), ("window_jobs", "rolling_price_quantiles"), ("record_jobs", "clean_stored_records"),
 ]
 
 

@@ -16,6 +16,7 @@ schema failure raises before the write, so a failed backfill writes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 from tidemark.functions import calendars as cal
 from tidemark.functions import timefns as tf
 from tidemark.operators import joins, summaries
-from tidemark.plans import registry_jobs
 from tidemark.plans.builders import BUILDERS, BuildRequest, Definition, Sources
 from tidemark.session import work_dir
 from tidemark.sources import ticks as tk
@@ -41,7 +41,11 @@ class RangeBeforeStart(ValueError):
 
 
 class DependencyGap(RuntimeError):
-    """A dependency has no row in the window of some instant to build."""
+    """A dependency has no row in the window of some instant to build; ``gaps`` lists the first ``(dep_name, timestamp)``."""
+
+    def __init__(self, message: str, gaps: list[tuple[str, dt.datetime]] | None = None):
+        super().__init__(message)
+        self.gaps = gaps or []
 
 
 class SchemaViolation(ValueError):
@@ -85,6 +89,58 @@ def dependency_links(links: DataFrame, name: str, version: str) -> list[tuple[st
     return [(r["dep_name"], r["dep_version"], tf.lookback_offset_seconds(r["lookback"])) for r in rows]
 
 
+def links_by_dataset(links: DataFrame) -> dict[tuple[str, str], list[tuple[str, str, int]]]:
+    """``(dep_name, dep_version, offset_seconds)`` of every dataset (the links table, bounded by the datasets declared)."""
+    out: dict[tuple[str, str], list[tuple[str, str, int]]] = {}
+    for r in links.dropDuplicates(["name", "version", "dep_name", "dep_version"]).orderBy("dep_name", "dep_version").collect():
+        out.setdefault((r["name"], r["version"]), []).append((r["dep_name"], r["dep_version"], tf.lookback_offset_seconds(r["lookback"])))
+    return out
+
+
+def build_order(deps: dict[tuple[str, str], list[tuple[str, str, int]]], targets: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The targets and all that they need, each after its dependencies; a cycle is an error."""
+    done: dict[tuple[str, str], bool] = {}
+
+    def visit(key: tuple[str, str]) -> None:
+        if done.get(key) is False:
+            raise ValueError(f"{key[0]} {key[1]} depends on itself")
+        if key not in done:
+            done[key] = False
+            for name, version, _ in deps.get(key, ()):
+                visit((name, version))
+            del done[key]  # set again, to stand after its dependencies
+            done[key] = True
+
+    for target in targets:
+        visit(target)
+    return list(done)
+
+
+def needed_ranges(defs: dict[tuple[str, str], Definition], deps: dict[tuple[str, str], list[tuple[str, str, int]]], target: tuple[str, str],
+                  start, end) -> dict[tuple[str, str], tuple[dt.datetime, dt.datetime]]:
+    """The range that each dataset must cover before the target can be built, in build order.
+
+    A range is widened by each lookback on the way and raised to the dataset's start date; the widest over all paths counts.
+    """
+    start, end = tf.to_datetime(start), tf.to_datetime(end)
+    if end < defs[target].start_date:
+        raise RangeBeforeStart(f"{target[0]} {target[1]} starts on {defs[target].start_date:%Y-%m-%d}; range ends {end}")
+    order = build_order(deps, [target])
+    starts = {target: max(start, defs[target].start_date)}
+    for key in reversed(order):
+        for name, version, offset in deps.get(key, ()):
+            lo = max(starts[key] - dt.timedelta(seconds=offset), defs[(name, version)].start_date)
+            starts[(name, version)] = min(lo, starts.get((name, version), lo))
+    return {key: (starts[key], end) for key in order}
+
+
+def usable_rows(rows: DataFrame, fields: Iterable[tuple[str, str]]) -> DataFrame:
+    """Rows without a missing value or a float that is not finite."""
+    for name, kind in fields:
+        rows = rows.where(F.abs(name) < float("inf") if kind == "float" else F.col(name).isNotNull())
+    return rows
+
+
 def check_columns(schema, fields: list[tuple[str, str]]) -> None:
     """Raise :class:`SchemaViolation` unless the columns are ``timestamp`` and the declared fields, typed."""
     expected = row_schema(fields)
@@ -128,16 +184,30 @@ def grid_for(spark: SparkSession, d: Definition, start, end, sources: Sources):
     return grid, anchor, step
 
 
+def finished_rows(built: DataFrame, d: Definition, created_at: dt.datetime | None = None) -> DataFrame:
+    """Built rows numbered, stamped, written down and checked; :class:`SchemaViolation` quotes a few of the bad ones."""
+    work_dir(built.sparkSession)
+    check_columns(built.schema, list(d.fields))
+    numbered = tk.number_tickers(built) if "ticker" in built.columns else built.withColumn("row_idx", F.lit(0))
+    out = numbered.select("timestamp", "row_idx", *d.field_names,
+                          F.lit(created_at or default_created_at()).cast("timestamp_ntz").alias("created_at")).checkpoint()
+    bad = typed_violations(out.select("timestamp", *d.field_names), list(d.fields)).limit(5).collect()
+    if bad:
+        raise SchemaViolation(f"{d.name} {d.version}: {[tuple(r) for r in bad]}")
+    return out
+
+
 def backfill(spark: SparkSession, store, d: Definition, deps: list[tuple[Definition, int]], sources: Sources,
              start, end, builder=None, created_at: dt.datetime | None = None,
-             quarantine_path: str | None = None, gap_path: str | None = None) -> DataFrame:
+             quarantine_path: str | None = None, gap_path: str | None = None, usable_only: bool = False) -> DataFrame:
     """Build and append the rows of the instants of ``[start, end]`` that have no stored row.
 
     Returns the appended rows (``timestamp, row_idx, <fields>, created_at``).
     Inputs that a builder sets aside are added to the table ``quarantine_path``
     once each.  A missing dependency fails the whole fill; with ``gap_path``
     each instant is a build of its own instead: those without a dependency row
-    stay missing and are listed in that table (``dep_name, timestamp``).
+    stay missing and are listed in that table (``dep_name, timestamp``).  With
+    ``usable_only`` dependency rows with missing or infinite values are not seen.
     Raises :class:`RangeBeforeStart`, :class:`EmptyGrid`,
     :class:`DependencyGap` or :class:`SchemaViolation` before any write.
     """
@@ -160,6 +230,7 @@ def backfill(spark: SparkSession, store, d: Definition, deps: list[tuple[Definit
     for dep, offset in deps:
         rows = store.read(dep.name, dep.version, list(dep.fields),
                           bounds["lo"] - dt.timedelta(seconds=offset), bounds["hi"], dep.daily)
+        rows = usable_rows(rows, dep.fields) if usable_only else rows
         req.deps[dep.name] = rows
         req.offsets[dep.name] = offset
         gaps.append(joins.window_gaps(missing, rows, anchor, step, offset, bounds["hi"])
@@ -172,24 +243,17 @@ def backfill(spark: SparkSession, store, d: Definition, deps: list[tuple[Definit
         found = reduce(DataFrame.unionByName, gaps).orderBy("timestamp").limit(5).collect()
         if found:
             listed = ", ".join(f"{r['dep_name']} at {r['timestamp']}" for r in found)
-            raise DependencyGap(f"{d.name} {d.version}: no dependency row for {listed}")
+            raise DependencyGap(f"{d.name} {d.version}: no dependency row for {listed}", [tuple(r) for r in found])
     build = builder or BUILDERS[d.builder]
     built = build(req)
-    stamp = created_at or default_created_at()
-    numbered = tk.number_tickers(built) if "ticker" in built.columns else built.withColumn("row_idx", F.lit(0))
-    check_columns(built.schema, list(d.fields))
-    out = numbered.select("timestamp", "row_idx", *d.field_names,
-                          F.lit(stamp).cast("timestamp_ntz").alias("created_at")).checkpoint()
-    # Any violation stops the write; a few of them are quoted in the error.
-    bad = typed_violations(out.select("timestamp", *d.field_names), list(d.fields)).limit(5).collect()
-    if bad:
-        raise SchemaViolation(f"{d.name} {d.version}: {[tuple(r) for r in bad]}")
-    if not out.isEmpty():
-        store.append(d.name, d.version, out, d.daily)
+    out = finished_rows(built, d, created_at)
     if req.quarantine and quarantine_path:
+        # First, and safe to repeat: a job that dies before the append leaves the instants missing, so a rerun comes here again.
         aside = reduce(DataFrame.unionByName, req.quarantine).distinct()
         known = read_or_empty(spark, quarantine_path, aside.schema)
         aside.join(known, aside.columns, "left_anti").checkpoint().write.mode("append").parquet(quarantine_path)
+    if not out.isEmpty():
+        store.append(d.name, d.version, out, d.daily)
     return out
 
 
@@ -200,21 +264,16 @@ def backfill_chain(spark: SparkSession, store, catalog: DataFrame, links: DataFr
 
     Each input's range is the target's widened by the lookbacks on the way and
     raised to its start date; an input shared by several paths is filled once
-    over the widest range.  Inputs are filled level by level, so a dependency
-    is complete before its dependents are built.  Returns the target's new rows.
+    over the widest range.  A dependency is complete before its dependents are
+    built.  The order and the ranges follow from the definitions alone.  Returns the target's new rows.
     What builders set aside goes to ``<quarantine_root>/<name>/<version>``.
     """
-    defs = load_definitions(catalog)
-    ranges = {(r["name"], r["version"]): (r["range_start"], r["range_end"])
-              for r in registry_jobs.closure_ranges(spark, catalog, links, name, version, start, end).collect()}
-    levels = {(r["name"], r["version"]): r["level"] for r in registry_jobs.build_levels(catalog, links).collect()}
-    order = sorted(ranges, key=lambda k: (levels.get(k) if levels.get(k) is not None else 1 << 30, k))
+    defs, linked = load_definitions(catalog), links_by_dataset(links)
     result = None
-    for key in order:
+    for key, (lo, hi) in needed_ranges(defs, linked, (name, version), start, end).items():
         d = defs[key]
-        deps = [(defs[(n, v)], off) for n, v, off in dependency_links(links, *key)]
+        deps = [(defs[(n, v)], off) for n, v, off in linked.get(key, ())]
         builder = (builders or {}).get(d.builder)
-        lo, hi = ranges[key]
         aside = quarantine_root and f"{quarantine_root}/{d.name}/{d.version}"
         result = backfill(spark, store, d, deps, sources, lo, hi, builder, created_at, aside)
     return result

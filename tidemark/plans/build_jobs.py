@@ -83,6 +83,27 @@ def backfill_minute_bars(spark: SparkSession, folder: str, start="2024-01-01 00:
     return rows.select("timestamp", "ticker", "open", "high", "low", "close", "volume")
 
 
+def bars_at_all_steps(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Minute, hour and day bars of every ticker from one reading of the ticks; ``step`` names the level.
+
+    Each level is stored as ``<store_root>/bars-<step>`` and made from the one below, so that the levels always agree.
+    """
+    configure(spark)
+    root = store_root or fresh_path(spark, "bars")
+    ticks = Tables(spark, folder).trade_ticks.where(F.abs("price") < float("inf"))
+    level, out = tk.minute_bars_from_ticks(ticks), []
+    for step in ("1m", "1h", "1d"):
+        if out:
+            at = tf.floor_to_step("timestamp", tf.step_seconds(step))
+            level = level.groupBy(at.alias("_at"), "ticker").agg(
+                F.min_by("open", "timestamp").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+                F.max_by("close", "timestamp").alias("close"), F.sum("volume").alias("volume")).withColumnRenamed("_at", "timestamp")
+        level.write.mode("errorifexists").parquet(f"{root}/bars-{step}")
+        level = spark.read.schema(level.schema).parquet(f"{root}/bars-{step}")
+        out.append(level.select(F.lit(step).alias("step"), "timestamp", "ticker", "open", "high", "low", "close", "volume"))
+    return out[0].unionByName(out[1]).unionByName(out[2])
+
+
 def preview_build(spark: SparkSession, folder: str, name: str = "eq-mavg", version: str = "0.1.0",
                   start="2024-01-08", end="2024-06-30") -> DataFrame:
     """Dry run of a dataset's chain from empty: recomputed from the ticks, nothing stored is read or written.
@@ -124,6 +145,15 @@ def vendor_bar_reconciliation(spark: SparkSession, folder: str, start="2024-01-0
 
 # DuckDB statements of the same results, used as tests of the Spark plans.
 
+BARS_AT_ALL_STEPS_SQL = """
+WITH t AS (SELECT DISTINCT ON (tick_id) * FROM trade_ticks WHERE isfinite(price)),
+s AS (SELECT '1m' AS step, date_trunc('minute', ts) AS t0, * FROM t UNION ALL SELECT '1h', date_trunc('hour', ts), * FROM t
+      UNION ALL SELECT '1d', CAST(date_trunc('day', ts) AS TIMESTAMP), * FROM t)
+SELECT step, t0 AS "timestamp", ticker, arg_min(price, (ts, tick_id)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (ts, tick_id)) AS close, CAST(coalesce(sum(size), 0) AS BIGINT) AS volume
+FROM s GROUP BY 1, 2, 3
+"""
+
 INGEST_DAILY_CLOSE_SQL = """
 WITH d AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2024-01-02', TIMESTAMP '2024-06-30', INTERVAL 1 DAY)) AS DATE) AS d),
 s AS (SELECT d FROM d WHERE dayofweek(d) NOT IN (0, 6)

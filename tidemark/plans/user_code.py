@@ -156,6 +156,14 @@ def signal_from_windows(row: dict) -> list[dict]:
     return out
 
 
+def latest_signal(row: dict) -> list[dict]:
+    """The ticker's latest close in its window over its latest average, minus one; nothing without both or for an average of 0."""
+    closes, averages = row["eq-close_rows"], row["eq-mavg_rows"]
+    if closes is None or averages is None or not averages[-1]["average"]:
+        return []
+    return [{"ticker": row["ticker"], "score": float(closes[-1]["close"] / averages[-1]["average"] - 1)}]
+
+
 def dependent_builder(spark: SparkSession, folder: str, name: str = "eq-signal", version: str = "0.1.0",
                       start="2024-01-01", end="2024-06-30", fn: UserFunction = signal_from_windows,
                       backoff: Sequence[float] = DEFAULT_BACKOFF, split_by: list[str] | None = None) -> DataFrame:

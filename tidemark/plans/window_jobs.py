@@ -9,9 +9,11 @@ on dataset identity (pushed into the Parquet scan), keeps one value per
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.functions import timefns as tf
-from tidemark.operators.windows import trailing_mean
+from tidemark.operators.running import running
+from tidemark.operators.windows import trailing_mean, window_targets
 from tidemark.session import configure
 from tidemark.sources import stored
 from tidemark.sources.tables import Tables
@@ -49,6 +51,28 @@ def weekday_lookback_on_everyday_grid(spark: SparkSession, folder: str, version:
                          tf.lookback_offset_seconds("5d"), tf.to_datetime(end), with_points=True)
 
 
+def rolling_price_quantiles(spark: SparkSession, folder: str, lookback: str = "5d", percent: tuple[int, ...] = (5, 50, 95),
+                            start="2024-01-01", end="2024-06-30") -> DataFrame:
+    """Per ticker and everyday midnight, exact quantiles of all trade prices in a trailing lookback of whole days.
+
+    Each day is reduced to how often each price occurred, and only these counts go to the windows that hold
+    the day.  A quantile is the least price whose running count reaches its share.  The running counts are
+    taken over range partitions, so the prices of one busy ticker are split over tasks.
+    """
+    configure(spark)
+    lo, offset = tf.to_datetime(start), tf.lookback_offset_seconds(lookback)
+    ticks = Tables(spark, folder).trade_ticks.where(
+        (F.abs("price") < float("inf")) & (F.col("ts") >= tf.add_seconds(tf.ts_lit(lo), -offset)) & (F.col("ts") < tf.add_days(tf.ts_lit(end), 1)))
+    day = ticks.select(tf.day_start("ts").alias("_day"), "ticker", "price", "tick_id").repartition("_day", "ticker", "price")
+    counts = day.dropDuplicates(["_day", "ticker", "price", "tick_id"]).groupBy("_day", "ticker", "price").agg(F.count(F.lit(1)).alias("n"))
+    seen = window_targets(counts, "_day", lo, tf.DAY_SECONDS, offset, end).groupBy("timestamp", "ticker", "price").agg(F.sum("n").alias("n"))
+    ranked = running(seen, ["timestamp", "ticker"], "price", {"upto": "n"})
+    # The running count of the highest price is the number of prices; one row for each window and ticker.
+    totals = ranked.groupBy("timestamp", "ticker").agg(F.max("upto").alias("prices"))
+    reached = [F.min(F.when(F.col("upto") * 100 >= F.col("prices") * p, F.col("price"))).alias(f"p{p:02d}") for p in percent]
+    return ranked.join(totals, ["timestamp", "ticker"]).groupBy("timestamp", "ticker", "prices").agg(*reached)
+
+
 # DuckDB statement of the moving average over the same tables, used as a test
 # of the Spark plan: a range join per grid day, with the mean taken in cents.
 MOVING_AVERAGE_SQL = """
@@ -82,3 +106,13 @@ SELECT g.t AS "timestamp", c.ticker, count(*) AS points,
 FROM g JOIN c ON c.d BETWEEN g.t - INTERVAL 4 DAY AND g.t
 GROUP BY 1, 2
 """
+
+ROLLING_PRICE_QUANTILES_SQL = """
+WITH t AS (SELECT DISTINCT ON (tick_id) * FROM trade_ticks WHERE isfinite(price)),
+g AS (SELECT unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2024-06-30', INTERVAL 1 DAY)) AS g),
+r AS (SELECT g, ticker, price, count(*) OVER (PARTITION BY g, ticker) AS n, row_number() OVER (PARTITION BY g, ticker ORDER BY price) AS i
+      FROM g JOIN t ON t.ts >= g - INTERVAL 4 DAY AND t.ts < g + INTERVAL 1 DAY)
+SELECT g AS "timestamp", ticker, n AS prices, min(price) FILTER (i * 100 >= n * 5) AS p05, min(price) FILTER (i * 100 >= n * 50) AS p50,
+       min(price) FILTER (i * 100 >= n * 95) AS p95
+FROM r GROUP BY 1, 2, 3
+"""

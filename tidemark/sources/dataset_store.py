@@ -15,6 +15,7 @@ range and fill it again).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import timefns as tf
 from tidemark.functions.payloads import SPARK_TYPES
+from tidemark.session import bounded_broadcast
 
 
 class NoRowsInRange(LookupError):
@@ -70,7 +72,7 @@ class DatasetStore:
         path = self.path(name, version)
         if not self._exists(path):
             return self.spark.createDataFrame([], row_schema(fields))
-        df = self.spark.read.schema(stored_schema(fields)).parquet(path)
+        df = self.spark.read.schema(stored_schema(fields)).parquet(path).where(F.col("timestamp").isNotNull())
         if start is not None:
             lo, hi = tf.to_datetime(start), tf.to_datetime(end)
             fmt = "%Y-%m" if daily else "%Y-%m-%d"
@@ -94,8 +96,7 @@ class DatasetStore:
         The report (count and the actual first and last removed instant) is
         computed before any file changes.  The survivors of the touched periods
         are staged under ``scratch`` (a fresh folder of this run), then written
-        back with dynamic partition overwrite; a period left with no survivor
-        is overwritten with an empty file set.  No matching row is an error
+        back in one write with dynamic partition overwrite.  No matching row is an error
         unless ``missing_ok``.
         """
         lo, hi = tf.to_datetime(start), tf.to_datetime(end)
@@ -106,23 +107,38 @@ class DatasetStore:
             if missing_ok:
                 return summary
             raise NoRowsInRange(f"{name} {version} has no rows in [{lo}, {hi}]")
-        periods = [r["p"] for r in hit.select(period_of(F.col("timestamp"), daily).alias("p")).distinct().collect()]
-        full = (self.spark.read.schema(stored_schema(fields)).parquet(self.path(name, version))
-                .where(F.col("period").isin(*periods)))
-        survivors = full.where(~F.col("timestamp").between(tf.ts_lit(lo), tf.ts_lit(hi)))
-        survivors.write.mode("errorifexists").partitionBy("period").parquet(scratch)
-        staged = self.spark.read.schema(full.schema).parquet(scratch) if self._exists(scratch) else None
-        kept = set()
-        if staged is not None:
-            kept = {r["period"] for r in staged.select("period").distinct().collect()}
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("period").parquet(self.path(name, version)))
-        empty = self.spark.createDataFrame([], row_schema(fields))
-        for p in periods:
-            if p not in kept:
-                empty.write.mode("overwrite").parquet(f"{self.path(name, version)}/period={p}")
+        periods = hit.select(period_of(F.col("timestamp"), daily).alias("period"))
+        self._rewrite(name, version, fields, periods, lambda df: df.where(~F.col("timestamp").between(tf.ts_lit(lo), tf.ts_lit(hi))), None, scratch)
         return summary
 
+    def replace(self, name: str, version: str, fields: list[tuple[str, str]], instants: DataFrame, rows: DataFrame, scratch: str,
+                daily: bool = True) -> None:
+        """Put ``rows`` (stored columns) in the place of every row stored at ``instants``; all other rows stay as they are.
+
+        ``instants`` and ``rows`` must not be computed from the files that this replaces: checkpoint them first.
+        """
+        new = rows.withColumn("period", period_of(F.col("timestamp"), daily))
+        periods = instants.select(period_of(F.col("timestamp"), daily).alias("period")).unionByName(new.select("period"))
+        self._rewrite(name, version, fields, periods, lambda df: df.join(bounded_broadcast(instants.select("timestamp")), "timestamp", "left_anti"), new, scratch)
+
+    def _rewrite(self, name: str, version: str, fields: list[tuple[str, str]], periods: DataFrame, keep: Callable[[DataFrame], DataFrame],
+                 new: DataFrame | None, scratch: str) -> None:
+        """Write the touched periods again: what ``keep`` leaves of them, and ``new`` rows.
+
+        The outcome is staged under ``scratch`` and then written over the periods at once.  Each touched period
+        gets one row without an instant, which readers pass over, so that a period left empty is written too.
+        """
+        schema, path = stored_schema(fields), self.path(name, version)
+        touched = sorted(r["period"] for r in periods.distinct().collect())
+        full = self.spark.read.schema(schema).parquet(path).where(F.col("period").isin(*touched) & F.col("timestamp").isNotNull())
+        blank = self.spark.createDataFrame([(p,) for p in touched], "period string")
+        out = keep(full).unionByName(blank, allowMissingColumns=True)
+        if new is not None:
+            out = out.unionByName(new)
+        out.select(*schema.names).write.mode("errorifexists").partitionBy("period").parquet(scratch)
+        (self.spark.read.schema(schema).parquet(scratch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("period").parquet(path))
+
 
 def default_created_at() -> dt.datetime:
     """The write time stamped on every row of one job (naive, microseconds)."""
