@@ -75,7 +75,7 @@ def test_pages_survive_the_round_trip(spark):
 
 def test_segments_in_any_order_and_missing_ones():
     payload = ("long text " * 9000).encode()
-    archive = b"".join(r.encode() + warc.END for r in warc.page_records("7", "http://a.example/", payload, None))
+    archive = b"".join(r.encode() + warc.END for r in warc.page_records("7", "http://a.example/", payload, None, "2024-05-01T12:00:00Z"))
     parts = [{"number": int(h["warc-segment-number"]), "block": b} for h, b in warc.records_of(archive)]
     total = sum(len(p["block"]) for p in parts)
     assert len(parts) > 2 and warc.joined(parts[::-1], total, warc.payload_digest(payload)) == (len(payload), None)
@@ -83,6 +83,15 @@ def test_segments_in_any_order_and_missing_ones():
     assert warc.joined(parts, total, "other")[1] == "the digest differs"
 
 
+def test_records_hold_the_headers_that_the_format_requires():
+    for payload, response in ((b"x", None), (b"x", "8"), (b"x" * 100_000, None)):
+        archive = b"".join(r.encode() + warc.END for r in warc.page_records("7", "http://a.example/", payload, response, "2024-05-01T12:00:00Z"))
+        for head, block in warc.records_of(archive):
+            assert {"warc-type", "warc-record-id", "warc-date", "content-length"} <= set(head) and head["warc-date"] == "2024-05-01T12:00:00Z"
+            assert (head.get("content-type") == "application/http; msgtype=response") == (head["warc-type"] != "continuation")
+            assert int(head["content-length"]) == len(block)
+
+
 def test_empty_tables(spark):
     path = fresh_path(spark, "archives")
     warc.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), path)

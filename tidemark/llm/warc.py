@@ -8,6 +8,7 @@ is kept as the response and the others are written as revisits of it.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 from collections.abc import Iterator
@@ -60,36 +61,44 @@ def dechunked(body: bytes) -> bytes:
             raise ValueError("a chunk is shorter than its stated size")
 
 
-def record(kind: str, name: str, block: bytes, **fields: object) -> str:
-    """One record without the two line ends that close it."""
-    head = [("WARC-Type", kind), ("WARC-Record-ID", f"<urn:page:{name}>"),
+def record(kind: str, name: str, date: str, block: bytes, **fields: object) -> str:
+    """One record without the two line ends that close it.  A continuation has the content type of the record it continues."""
+    if kind != "continuation":
+        fields["Content_Type"] = "application/http; msgtype=response"
+    head = [("WARC-Type", kind), ("WARC-Record-ID", f"<urn:page:{name}>"), ("WARC-Date", date),
             *((k.replace("_", "-"), v) for k, v in fields.items() if v is not None), ("Content-Length", len(block))]
     return "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head) + "\r\n" + block.decode()
 
 
-def page_records(page: str, url: str | None, payload: bytes, response: str | None, segment: int = SEGMENT_BYTES) -> Iterator[str]:
-    """The records of one page: a revisit of the page ``response``, or a response in as many segments as it needs."""
+def page_records(page: str, url: str | None, payload: bytes, response: str | None, date: str, segment: int = SEGMENT_BYTES) -> Iterator[str]:
+    """The records of one page: a revisit of the page ``response``, or a response in as many segments as it needs.
+
+    ``date`` is the time of capture, such as ``2024-05-01T12:00:00Z``.
+    """
     shared = {"WARC_Target_URI": "".join((url or "").split()), "WARC_Payload_Digest": f"sha1:{payload_digest(payload)}"}
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     if response is not None:
-        yield record("revisit", page, head + b"Content-Length: %d\r\n\r\n" % len(payload),
+        yield record("revisit", page, date, head + b"Content-Length: %d\r\n\r\n" % len(payload),
                      WARC_Refers_To=f"<urn:page:{response}>", WARC_Profile=REVISIT_PROFILE, **shared)
         return
     block = head + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload)
     parts = list(cut(block, segment))
-    yield record("response", page, parts[0], WARC_Segment_Number=1 if len(parts) > 1 else None, **shared)
+    yield record("response", page, date, parts[0], WARC_Segment_Number=1 if len(parts) > 1 else None, **shared)
     for number, part in enumerate(parts[1:], 2):
-        yield record("continuation", f"{page}:{number}", part, WARC_Segment_Origin_ID=f"<urn:page:{page}>",
+        yield record("continuation", f"{page}:{number}", date, part, WARC_Segment_Origin_ID=f"<urn:page:{page}>",
                      WARC_Segment_Number=number, WARC_Segment_Total_Length=len(block) if number == len(parts) else None)
 
 
-def write_archives(pages: DataFrame, path: str, *, key: str = "page_id", url: str = "url", html: str = "html") -> None:
+def write_archives(pages: DataFrame, path: str, *, key: str = "page_id", url: str = "url", html: str = "html",
+                   captured: dt.datetime | None = None) -> None:
     """Write gzip archives of all pages into the new folder ``path``.
 
+    ``captured`` (UTC) dates all records; without it they carry the time of writing.
     A null page is an empty payload.  Of equal payloads the one with the largest id is the response.
     Ids must be unique.  Whatever a group of equal pages weighs, only its digest and largest id meet.
     """
     small_batches(pages.sparkSession)
+    date = (captured or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col(f"`{key}`").alias("key"), F.col(f"`{url}`").alias("url"), F.coalesce(F.col(f"`{html}`"), F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha1(F.encode("html", "UTF-8")))
     repeated = rows.groupBy("digest").agg(F.max("key").alias("response"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -101,7 +110,7 @@ def write_archives(pages: DataFrame, path: str, *, key: str = "page_id", url: st
         for batch in batches:
             columns = (batch.column("key").to_pylist(), batch.column("url").to_pylist(), as_bytes(batch.column("html")),
                        batch.column("response").to_pylist())
-            yield pa.RecordBatch.from_pydict({"value": pa.array([r for row in zip(*columns) for r in page_records(*row)], pa.string())})
+            yield pa.RecordBatch.from_pydict({"value": pa.array([r for row in zip(*columns) for r in page_records(*row, date)], pa.string())})
 
     (typed.mapInArrow(records, "value string").write.option("lineSep", END.decode()).option("compression", "gzip")
      .option("maxRecordsPerFile", FILE_RECORDS).text(path))
