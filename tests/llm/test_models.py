@@ -87,3 +87,30 @@ def test_licence_texts_headers_and_names_are_found_also_over_several_lines(texts
     found = {r.doc_id: r.licences for r in scan_licences(texts([t for _, t in cases] + others)).collect()}
     assert [(t, found[i]) for i, (_, t) in enumerate(cases, 1)] == [(t, [name]) for name, t in cases]
     assert [found[len(cases) + i] for i in range(1, len(others) + 1)] == [[] for _ in others]
+
+
+BSD = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
+       "1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n\n"
+       "2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n"
+       "   and/or other materials provided with the distribution.\n\n")
+THIRD = ("3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n"
+         "   this software without specific prior written permission.\n\n")
+FOURTH = "3. All advertising materials mentioning features or use of this software must\n   display the following acknowledgement.\n\n"
+# Made-up passages that no classifier was trained on, with the licences that they grant.
+UNSEEN = [
+    (BSD, ["bsd-2-clause"]), ("BSD 2-Clause License\n\n" + BSD, ["bsd-2-clause"]), (BSD + THIRD, ["bsd-3-clause"]), (BSD + FOURTH + THIRD, []),
+    ("This work is not released under the MIT License.", []), ("Sadly, the library is not distributed under the GPL version 3.", []),
+    ("We compared the MIT License with the Apache License, Version 2.0 in our study.", []), ("Chapter 4 tells the story of the MIT License and its authors.", []),
+    ("Licensed under the Apache License, Version 1.1.", []), ("Licensed under CC BY 3.0.", []), ("Licensed under the LGPL version 2.1.", []),
+    ("This work is licensed under a Creative Commons Attribution 3.0 International License.", []), ("Released under the ISC License.", []),
+    ("This file is subject to the terms of the Mozilla Public License, v. 1.1.", []), ("Licensed under CC BY-NC-SA 4.0.", []),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", ["apache-2.0", "mit"]), ("SPDX-License-Identifier: (GPL-2.0-only OR MIT)", ["gpl-2.0", "mit"]),
+    ("You can copy it under the terms of the GNU General Public License v3.0", ["gpl-3.0"]), ("The tool is licensed under GPLv2.", ["gpl-2.0"]),
+    ("Dual-licensed: it is available under the MIT License and the Apache License, Version 2.0.", ["apache-2.0", "mit"]),
+    ("Our games are made available under the MIT licence.", ["mit"]),
+]
+
+
+def test_licence_versions_relatives_denials_and_mentions_are_told_apart(texts):
+    found = {r.doc_id: r.licences for r in scan_licences(texts([t for t, _ in UNSEEN])).collect()}
+    assert [(t, found[i]) for i, (t, _) in enumerate(UNSEEN, 1)] == UNSEEN
