@@ -50,3 +50,10 @@ def test_frequent_pieces_come_from_all_texts(spark, monkeypatch):
     monkeypatch.setattr(token_counts, "FREQUENT", 2)
     sorted_by_language = [("one one",)] * 2100 + [("zwei" + " zwei" * 9,)] * 2100
     assert frequent_pieces(spark.createDataFrame(sorted_by_language, "value string")) == [" zwei", " one"]
+
+
+def test_counts_do_not_depend_on_the_sample(texts, monkeypatch):
+    values = [f"word{i} und so weiter {'x' * i}" for i in range(200)] + [None]
+    before = {r.doc_id: r.n_tokens for r in count_tokens(texts(values)).collect()}
+    monkeypatch.setattr(token_counts, "SAMPLE_TEXTS", 3)
+    assert {r.doc_id: r.n_tokens for r in count_tokens(texts(values)).collect()} == before

@@ -1,7 +1,8 @@
 """Token counts of whole texts, without a shuffle of their pre-tokens.
 
-Most pre-tokens are a few frequent words.  Each partition names its own frequent ones, and only these short
-lists are merged.  Their token counts are worked out once and broadcast as a small hash table; every other pre-token is encoded where it is met and remembered in that worker.
+Most pre-tokens are a few frequent words.  They are found in a bounded sample of the texts, and their token
+counts are worked out once and broadcast as a small hash table.  Every other pre-token is encoded where it is
+met and remembered in that worker.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from tidemark.llm.arrow import as_texts, key_type, keyed, per_worker, small_batc
 from tidemark.llm.byte_bpe import SPLIT, tokenizer_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Frequent pre-tokens in the broadcast table (about 2 MB) and in each partition's list.  This bounds only
-# how much is known beforehand; counts never depend on it.
-FREQUENT = 30_000
+# Frequent pre-tokens in the broadcast table (about 2 MB), and about how many texts they are looked for in.
+# These bound only how much is known beforehand; counts never depend on them.
+FREQUENT, SAMPLE_TEXTS = 30_000, 5_000
 # Other pre-tokens that one worker remembers; when full, they are forgotten and learnt again.
 REMEMBERED, PIECE_LENGTH = 400_000, 64
 
@@ -77,8 +78,9 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_pieces(texts: DataFrame) -> list[str]:
-    """The most frequent pre-tokens of all texts in the column ``value``."""
-    lists = texts.select("value").mapInArrow(_frequent, "piece string, n bigint")
+    """The most frequent pre-tokens of the texts in the column ``value``, all of which are equally likely to be in the sample."""
+    sample = texts.select("value").where(F.pmod(F.xxhash64("value"), F.lit(max(1, texts.count() // SAMPLE_TEXTS))) == 0)
+    lists = sample.mapInArrow(_frequent, "piece string, n bigint")
     merged = lists.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(FREQUENT)
     return [r.piece for r in merged.select("piece").collect()]
 
