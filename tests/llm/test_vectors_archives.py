@@ -73,6 +73,15 @@ def test_pages_survive_the_round_trip(spark):
         assert (r.type, r.refers_to) == (("response", None) if i == last else ("revisit", str(last)))
 
 
+def test_repeated_pages_are_read_once_and_other_texts_of_an_id_stay_apart(spark):
+    long = "long text " * 9000
+    pages = spark.createDataFrame([(1, None, long), (1, None, long), (1, None, "x"), (2, None, "x"), (2, None, "x")], "page_id bigint, url string, html string")
+    path = fresh_path(spark, "archives")
+    warc.write_archives(pages, path)
+    found = sorted((r.record, r.payload_bytes, r.type, r.refers_to, r.problem) for r in warc.read_archives(spark, path).collect())
+    assert found == [("1", 1, "revisit", "2", None), ("1", 90_000, "response", None, None), ("2", 1, "response", None, None)]
+
+
 def test_segments_in_any_order_and_missing_ones():
     payload = ("long text " * 9000).encode()
     archive = b"".join(r.encode() + warc.END for r in warc.page_records("7", "http://a.example/", payload, None, "2024-05-01T12:00:00Z"))

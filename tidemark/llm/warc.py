@@ -73,19 +73,22 @@ def record(kind: str, name: str, date: str, block: bytes, **fields: object) -> s
 def page_records(page: str, url: str | None, payload: bytes, response: str | None, date: str, segment: int = SEGMENT_BYTES) -> Iterator[str]:
     """The records of one page: a revisit of the page ``response``, or a response in as many segments as it needs.
 
+    Records are named by page and payload digest, so that two texts under one page id stay apart.
     ``date`` is the time of capture, such as ``2024-05-01T12:00:00Z``.
     """
-    shared = {"WARC_Target_URI": "".join((url or "").split()), "WARC_Payload_Digest": f"sha1:{payload_digest(payload)}"}
+    digest = payload_digest(payload)
+    name = f"{page}:{digest}"
+    shared = {"WARC_Target_URI": "".join((url or "").split()), "WARC_Payload_Digest": f"sha1:{digest}"}
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     if response is not None:
-        yield record("revisit", page, date, head + b"Content-Length: %d\r\n\r\n" % len(payload),
-                     WARC_Refers_To=f"<urn:page:{response}>", WARC_Profile=REVISIT_PROFILE, **shared)
+        yield record("revisit", name, date, head + b"Content-Length: %d\r\n\r\n" % len(payload),
+                     WARC_Refers_To=f"<urn:page:{response}:{digest}>", WARC_Profile=REVISIT_PROFILE, **shared)
         return
     block = head + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload)
     parts = list(cut(block, segment))
-    yield record("response", page, date, parts[0], WARC_Segment_Number=1 if len(parts) > 1 else None, **shared)
+    yield record("response", name, date, parts[0], WARC_Segment_Number=1 if len(parts) > 1 else None, **shared)
     for number, part in enumerate(parts[1:], 2):
-        yield record("continuation", f"{page}:{number}", date, part, WARC_Segment_Origin_ID=f"<urn:page:{page}>",
+        yield record("continuation", f"{name}:{number}", date, part, WARC_Segment_Origin_ID=f"<urn:page:{name}>",
                      WARC_Segment_Number=number, WARC_Segment_Total_Length=len(block) if number == len(parts) else None)
 
 
@@ -95,7 +98,8 @@ def write_archives(pages: DataFrame, path: str, *, key: str = "page_id", url: st
 
     ``captured`` (UTC) dates all records; without it they carry the time of writing.
     A null page is an empty payload.  Of equal payloads the one with the largest id is the response.
-    Ids must be unique.  Whatever a group of equal pages weighs, only its digest and largest id meet.
+    Rows that repeat both id and text are read back as one page; other texts under the same id are pages of
+    their own.  Whatever a group of equal pages weighs, only its digest and largest id meet.
     """
     small_batches(pages.sparkSession)
     date = (captured or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -169,7 +173,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def joined(parts: list[dict], total: int | None, digest: str) -> tuple[int | None, str | None]:
     """Payload length and problem of a response from its segments, which may come in any order."""
-    parts = sorted(parts, key=lambda p: p["number"])
+    parts = sorted({p["number"]: p for p in parts}.values(), key=lambda p: p["number"])  # a page may have been written twice
     block = b"".join(p["block"] for p in parts)
     if [p["number"] for p in parts] != list(range(1, len(parts) + 1)) or total != len(block):
         return None, "segments are missing"
@@ -202,4 +206,5 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         F.max(F.when(F.col("type") != "continuation", F.col("type"))).alias("type"), F.max("refers_to").alias("refers_to"),
         F.max("digest").alias("payload_digest"), F.max("payload_bytes").alias("payload_bytes"), F.max("total").alias("total"),
         F.collect_list(F.when(F.col("block").isNotNull(), F.struct("number", "block"))).alias("parts"))
-    return pages.mapInArrow(_join, PAGE)
+    page_of = {c: F.regexp_extract(c, "(?s)^(.*):", 1) for c in ("record", "refers_to")}
+    return pages.mapInArrow(_join, PAGE).withColumns(page_of)
