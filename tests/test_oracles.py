@@ -37,6 +37,7 @@ CASES = [
     ("build_jobs", "backfill_minute_bars"),
     ("dependency_jobs", "asof_dependency_join"), ("dependency_jobs", "session_lookback_join"),
     ("gap_jobs", "missing_ranges"), ("gap_jobs", "requested_gaps"), ("build_jobs", "bars_at_all_steps"), ("window_jobs", "rolling_price_quantiles"), ("record_jobs", "clean_stored_records"),
+    ("history_jobs", "point_in_time_closes"), ("history_jobs", "replay_deletes"), ("quality_jobs", "quarantine_bad_prints"),
 ]
 
 

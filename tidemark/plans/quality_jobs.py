@@ -8,17 +8,21 @@ Each is a set-based plan of aggregates and equi joins.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import calendars as cal
 from tidemark.functions import timefns as tf
+from tidemark.plans.window_jobs import price_quantiles
 from tidemark.session import bounded_broadcast, configure, fresh_path
 from tidemark.sources import stored, ticks
 from tidemark.sources.synthetic import synthetic_bars
 from tidemark.sources.tables import Tables
 
 KEY = ["dataset_name", "dataset_version"]
+EPOCH = dt.datetime(1970, 1, 1)
 
 
 def ticker_gaps(spark: SparkSession, folder: str, version: str = "0.1.0") -> DataFrame:
@@ -117,6 +121,32 @@ def dedupe_ticks(spark: SparkSession, folder: str, out_path: str | None = None)
     return spark.read.parquet(out_path)
 
 
+def split_bad_prints(prints: DataFrame, factor: float, clean_path: str, aside_path: str, lookback: str = "5d") -> DataFrame:
+    """Write each print once, either to the clean table or, if its price is far off, to the one set aside; returns the latter's rows with ``level``.
+
+    The level of a ticker on a day is the median of its prices over the trailing lookback.  A price more than
+    ``factor`` times above or below it is far off.  Prints without a finite price have none to judge and stay.
+    """
+    days = prints.where(F.abs("price") < float("inf")).agg(F.min(tf.day_start("ts")).alias("lo"), F.max(tf.day_start("ts")).alias("hi")).first()
+    lo, hi = days["lo"] or EPOCH, days["hi"] or EPOCH
+    levels = price_quantiles(prints, lookback, (50,), lo, hi).select(F.col("timestamp").alias("_day"), "ticker", F.col("p50").alias("level")).checkpoint()
+    judged = prints.withColumn("_day", tf.day_start("ts")).join(bounded_broadcast(levels), ["_day", "ticker"], "left")
+    far = (F.col("price") > F.col("level") * factor) | (F.col("price") * factor < F.col("level"))
+    far = F.coalesce((F.abs("price") < float("inf")) & far, F.lit(False))
+    # Copies are identical, so they are judged alike and dropped afterwards.
+    ticks.dedupe_ticks(judged.where(far).select(*prints.columns, "level")).write.parquet(aside_path)
+    ticks.dedupe_ticks(judged.where(~far).select(*prints.columns)).write.parquet(clean_path)
+    return prints.sparkSession.read.parquet(aside_path)
+
+
+def quarantine_bad_prints(spark: SparkSession, folder: str, factor: float = 3.0, out_root: str | None = None) -> DataFrame:
+    """Split the tick feed into a clean table and the prints whose price is far off their ticker's recent level."""
+    configure(spark)
+    out_root = out_root or fresh_path(spark, "prints")
+    aside = split_bad_prints(Tables(spark, folder).trade_ticks, factor, f"{out_root}/clean", f"{out_root}/aside")
+    return aside.select("tick_id", "ts", "ticker", "price", "level")
+
+
 def iso_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Request bounds parsed from ISO text and printed back in canonical ISO form."""
     configure(spark)
@@ -290,3 +320,12 @@ SELECT request_id,
   CASE WHEN s IS NOT NULL AND e IS NOT NULL THEN e END AS end_ts
 FROM p
 """
+
+QUARANTINE_BAD_PRINTS_SQL = """
+WITH t AS (SELECT DISTINCT ON (tick_id) *, CAST(CAST(ts AS DATE) AS TIMESTAMP) AS d FROM trade_ticks WHERE isfinite(price)),
+g AS (SELECT DISTINCT d, ticker FROM t),
+r AS (SELECT g.d, g.ticker, t.price, count(*) OVER w AS n, row_number() OVER (w ORDER BY t.price) AS i
+      FROM g JOIN t ON t.ticker = g.ticker AND t.d BETWEEN g.d - INTERVAL 4 DAY AND g.d WINDOW w AS (PARTITION BY g.d, g.ticker)),
+l AS (SELECT d, ticker, min(price) FILTER (i * 2 >= n) AS level FROM r GROUP BY 1, 2)
+SELECT tick_id, ts, ticker, price, level FROM t JOIN l USING (d, ticker) WHERE price > 3 * level OR 3 * price < level
+"""

@@ -51,17 +51,15 @@ def weekday_lookback_on_everyday_grid(spark: SparkSession, folder: str, version:
                          tf.lookback_offset_seconds("5d"), tf.to_datetime(end), with_points=True)
 
 
-def rolling_price_quantiles(spark: SparkSession, folder: str, lookback: str = "5d", percent: tuple[int, ...] = (5, 50, 95),
-                            start="2024-01-01", end="2024-06-30") -> DataFrame:
-    """Per ticker and everyday midnight, exact quantiles of all trade prices in a trailing lookback of whole days.
+def price_quantiles(ticks: DataFrame, lookback: str, percent: tuple[int, ...], start, end) -> DataFrame:
+    """Per ticker and midnight of ``[start, end]``, exact quantiles of all finite prices in a trailing lookback of whole days.
 
     Each day is reduced to how often each price occurred, and only these counts go to the windows that hold
     the day.  A quantile is the least price whose running count reaches its share.  The running counts are
     taken over range partitions, so the prices of one busy ticker are split over tasks.
     """
-    configure(spark)
     lo, offset = tf.to_datetime(start), tf.lookback_offset_seconds(lookback)
-    ticks = Tables(spark, folder).trade_ticks.where(
+    ticks = ticks.where(
         (F.abs("price") < float("inf")) & (F.col("ts") >= tf.add_seconds(tf.ts_lit(lo), -offset)) & (F.col("ts") < tf.add_days(tf.ts_lit(end), 1)))
     day = ticks.select(tf.day_start("ts").alias("_day"), "ticker", "price", "tick_id").repartition("_day", "ticker", "price")
     counts = day.dropDuplicates(["_day", "ticker", "price", "tick_id"]).groupBy("_day", "ticker", "price").agg(F.count(F.lit(1)).alias("n"))
@@ -73,6 +71,13 @@ def rolling_price_quantiles(spark: SparkSession, folder: str, lookback: str = "5
     return ranked.join(totals, ["timestamp", "ticker"]).groupBy("timestamp", "ticker", "prices").agg(*reached)
 
 
+def rolling_price_quantiles(spark: SparkSession, folder: str, lookback: str = "5d", percent: tuple[int, ...] = (5, 50, 95),
+                            start="2024-01-01", end="2024-06-30") -> DataFrame:
+    """Per ticker and everyday midnight, exact quantiles of all trade prices in a trailing lookback."""
+    configure(spark)
+    return price_quantiles(Tables(spark, folder).trade_ticks, lookback, percent, start, end)
+
+
 # DuckDB statement of the moving average over the same tables, used as a test
 # of the Spark plan: a range join per grid day, with the mean taken in cents.
 MOVING_AVERAGE_SQL = """
