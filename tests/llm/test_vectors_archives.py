@@ -52,6 +52,12 @@ def test_copies_and_vectors_that_take_no_part(spark, monkeypatch):
     assert nearest_neighbours(vectors(spark, odd), vectors(spark, odd), 3).count() == 0
 
 
+def test_vectors_of_another_length_take_no_part(spark):
+    table = vectors(spark, [(1, [1, 2]), (2, [2, 1]), (3, [9, 9, 9]), (4, [5]), (5, [1, 1])])
+    found = sorted(tuple(r) for r in nearest_neighbours(table, table.where("vec_id in (1, 3)"), 20).collect())
+    assert found == [(1, 1, 2, 4.0), (1, 2, 5, 3.0)]
+
+
 def digest(payload):
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 

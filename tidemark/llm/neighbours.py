@@ -122,7 +122,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int, *, key: str
 
     Ids are whole numbers, each given once; a row is never its own neighbour.  Equal scores are ordered
     by id.  Vectors that are null, all zero, or hold a null or a number that is not finite take no part,
-    on either side.  Buckets of any size are searched whole: large ones are split over several tasks.
+    on either side; nor do those of another length than most (of two equally common lengths the greater counts).  Buckets of any size are searched whole: large ones are split over several tasks.
     """
     spark = rows.sparkSession
 
@@ -135,9 +135,11 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int, *, key: str
     schema = "query bigint, rank int, neighbour bigint, score double"
     rows, queries = usable(rows), usable(queries)
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
-    count, largest, dimensions = rows.agg(F.count("*"), F.max(square), F.max(F.size("vector"))).first()
-    if not count:
+    common = rows.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("count"), F.max(square).alias("largest")).orderBy(F.desc("count"), F.desc("n")).first()
+    if common is None:
         return spark.createDataFrame([], schema)
+    dimensions, count, largest = common
+    rows, queries = (df.where(F.size("vector") == dimensions) for df in (rows, queries))
     hashing = Hashing(dimensions, count, largest ** 0.5)
     every = F.pmod(F.xxhash64("key"), F.lit(-(-count // SAMPLE_ROWS))) == 0
     sample = rows.where(every).toArrow()
