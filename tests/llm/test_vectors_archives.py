@@ -52,6 +52,31 @@ def test_copies_and_vectors_that_take_no_part(spark, monkeypatch):
     assert nearest_neighbours(vectors(spark, odd), vectors(spark, odd), 3).count() == 0
 
 
+def test_close_neighbours_are_found_in_few_buckets(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BUCKET_ROWS", 60)
+    compared = spark.sparkContext.accumulator(0)
+    best_of = neighbours.best_of
+
+    def counted(group, k):
+        asks = int(np.sum(group.column("asks").to_numpy()))
+        compared.add(asks * (len(group) - asks))
+        return best_of(group, k)
+
+    monkeypatch.setattr(neighbours, "best_of", counted)
+    rng = np.random.default_rng(2)
+    x = np.repeat(rng.standard_normal((100, 24)), 30, axis=0) + rng.normal(0, 0.1, (3000, 24))
+    x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32).astype(np.float64)
+    table = vectors(spark, enumerate(x.tolist()))
+    asked = range(0, 3000, 10)
+    found = {}
+    for r in nearest_neighbours(table, table.where("vec_id % 10 = 0"), 10).collect():
+        found.setdefault(r.query, set()).add(r.neighbour)
+    assert all(len(found[q]) == 10 for q in asked)
+    best = {q: set(np.argsort(-np.where(np.arange(3000) == q, -9, x @ x[q]))[:10].tolist()) for q in asked}
+    assert sum(len(found[q] & best[q]) for q in asked) >= 0.9 * 10 * len(asked)
+    assert 0 < compared.value < 0.2 * len(asked) * 3000
+
+
 def test_vectors_of_another_length_take_no_part(spark):
     table = vectors(spark, [(1, [1, 2]), (2, [2, 1]), (3, [9, 9, 9]), (4, [5]), (5, [1, 1])])
     found = sorted(tuple(r) for r in nearest_neighbours(table, table.where("vec_id in (1, 3)"), 20).collect())

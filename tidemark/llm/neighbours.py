@@ -2,8 +2,9 @@
 
 Each of ``TABLES`` hash tables cuts a few Gaussian (2-stable) projections into cells of equal width.
 A query visits the buckets of a table in the order of the estimated chance that a near neighbour lies
-there, until the chances add up to a share fitted on a sample.  Queries and rows that meet in a bucket
-are compared by one matrix product; the tables' candidates are merged and ranked by exact score.
+there, until the chances add up to a share.  That share is fitted on the true neighbours of some queries, which
+one pass over all rows finds.  Queries and rows that meet in a bucket are compared by one matrix product; the
+tables' candidates are merged and ranked by exact score.
 """
 
 from __future__ import annotations
@@ -13,16 +14,16 @@ from math import erf, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrow import key_type
+from tidemark.session import work_dir
 
 TABLES, WIDTH, SEED = 8, 1.5, 3
 # Rows of one bucket on average, and rows and queries that meet in one task; larger buckets are split.
-BUCKET_ROWS, BLOCK_ROWS = 4_000, 4_096
-# Rows and queries of the sample that the visited share is fitted on, and the recall to reach there.
-SAMPLE_ROWS, SAMPLE_QUERIES, RECALL = 20_000, 200, 0.95
+BUCKET_ROWS, BLOCK_ROWS = 1_000, 4_096
+# Queries whose true neighbours the visited share is fitted on, and the recall to reach there.
+SAMPLE_QUERIES, RECALL = 200, 0.95
 _SPAN = np.arange(-4, 4)  # cells of one projection; unit vectors hardly ever lie outside
 _phi = np.vectorize(lambda x: 0.5 * (1 + erf(x / 2 ** 0.5)), otypes=[float])
 
@@ -77,19 +78,41 @@ class Hashing:
                 order = np.argsort(-chance, kind="stable")
                 yield i, table, bucket[order], np.cumsum(chance[order]) - chance[order]
 
-    def fit(self, rows: np.ndarray, queries: np.ndarray, k: int) -> None:
-        """Choose how much each query visits, so that the sample's true neighbours are found."""
-        if not len(rows) or not len(queries):
+    def fit(self, queries: np.ndarray, whose: np.ndarray, neighbours: np.ndarray) -> None:
+        """Choose how much each query visits, so that known neighbours are found; ``whose`` numbers the query of each."""
+        if not len(neighbours):
             return
-        scores = queries @ rows.T
-        best = np.argsort(-scores, axis=1, kind="stable")[:, 1:k + 1]  # the first is the query itself
-        close = np.take_along_axis(scores, best, 1) / np.linalg.norm(queries, axis=1, keepdims=True) / self.largest
-        self.near = float(np.clip(np.median(close) if close.size else 0.5, 0.05, 0.98))
-        where, needed = self.buckets(rows), np.full(best.shape, np.inf)
+        close = (queries[whose] * neighbours).sum(1) / np.linalg.norm(queries[whose], axis=1) / self.largest
+        self.near = float(np.clip(np.median(close), 0.05, 0.98))
+        where, needed = self.buckets(neighbours), np.full(len(neighbours), np.inf)
         for i, table, buckets, before in self.probes(queries):
-            chance = dict(zip(buckets.tolist(), before.tolist()))
-            needed[i] = np.minimum(needed[i], [chance.get(b, 1.0) for b in where[best[i], table].tolist()])
-        self.share = float(np.quantile(needed, RECALL)) + 1e-9 if needed.size else 1.0
+            chance, own = dict(zip(buckets.tolist(), before.tolist())), np.flatnonzero(whose == i)
+            needed[own] = np.minimum(needed[own], [chance.get(b, 1.0) for b in where[own, table].tolist()])
+        self.share = float(np.quantile(needed, RECALL)) + 1e-9
+
+
+def true_neighbours(rows: DataFrame, names: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` rows of largest inner product with each of a few queries: the query's number and the vector of each.
+
+    Every row is compared; a partition passes on only its best ``k`` for each query.
+    """
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, kept = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k, queries.shape[1]))
+        for batch in batches:
+            x = matrix(batch.column("vector"))
+            fresh = np.where(names[:, None] == batch.column("key").to_numpy(), -np.inf, queries @ x.T)
+            both = np.hstack([scores, fresh])
+            for i, places in enumerate(np.argpartition(-both, k - 1, axis=1)[:, :k]):
+                old, new = places[places < k], places[places >= k] - k
+                scores[i], kept[i] = both[i, np.concatenate([old, new + k])], np.vstack([kept[i, old], x[new]])
+        who, place = np.nonzero(np.isfinite(scores))
+        yield pa.RecordBatch.from_pydict({"query": pa.array(who, pa.int32()), "score": scores[who, place],
+                                          "vector": pa.array(list(kept[who, place]), pa.list_(pa.float64()))})
+
+    found = rows.mapInArrow(best, "query int, score double, vector array<double>")
+    order = Window.partitionBy("query").orderBy(F.desc("score"))
+    table = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query", "vector").toArrow()
+    return table.column("query").to_numpy(), matrix(table.column("vector")) if len(table) else np.zeros((0, queries.shape[1]))
 
 
 def best_of(group: pa.Table, k: int) -> pa.Table:
@@ -122,7 +145,9 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int, *, key: str
 
     Ids are whole numbers, each given once; a row is never its own neighbour.  Equal scores are ordered
     by id.  Vectors that are null, all zero, or hold a null or a number that is not finite take no part,
-    on either side; nor do those of another length than most (of two equally common lengths the greater counts).  Buckets of any size are searched whole: large ones are split over several tasks.
+    on either side; nor do those of another length than most (of two equally common lengths the greater
+    counts).  Buckets of any size are searched whole: large ones are split over several tasks.  A query
+    whose buckets hold fewer than ``k`` rows is compared with all rows.
     """
     spark = rows.sparkSession
 
@@ -141,11 +166,10 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int, *, key: str
     dimensions, count, largest = common
     rows, queries = (df.where(F.size("vector") == dimensions) for df in (rows, queries))
     hashing = Hashing(dimensions, count, largest ** 0.5)
-    every = F.pmod(F.xxhash64("key"), F.lit(-(-count // SAMPLE_ROWS))) == 0
-    sample = rows.where(every).toArrow()
-    if len(sample):
-        some = matrix(sample.column("vector"))
-        hashing.fit(some, some[:SAMPLE_QUERIES], k)
+    some = queries.orderBy(F.xxhash64("key"), "key").limit(SAMPLE_QUERIES).toArrow()
+    if len(some):
+        asked = matrix(some.column("vector"))
+        hashing.fit(asked, *true_neighbours(rows, some.column("key").to_numpy(), asked, k))
     shared = spark.sparkContext.broadcast(hashing)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,8 +188,24 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int, *, key: str
                                               "buckets": pa.array(visited, pa.list_(pa.int64()))})
 
     placed = "key bigint, vector array<double>, buckets array<bigint>"
+    work_dir(spark)
     held = rows.mapInArrow(place, placed).select("key", "vector", F.explode("buckets").alias("bucket"))
     asked = queries.mapInArrow(visit, placed).select("key", "vector", F.explode("buckets").alias("bucket"))
+    found = best_in_buckets(held, asked, k).checkpoint()
+    enough = found.groupBy("query").count().where(F.col("count") >= min(k, count)).select(F.col("query").alias("key"))
+    short = queries.join(enough, "key", "left_anti")
+    if short.isEmpty():
+        return found
+    whole = F.lit(-1).cast("bigint").alias("bucket")  # one bucket that holds every row
+    rest = best_in_buckets(rows.select("*", whole), short.select("*", whole), k)
+    return found.join(enough, found.query == enough.key, "left_semi").unionByName(rest)
+
+
+def best_in_buckets(held: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """``query, rank, neighbour, score``: the ``k`` best of the rows that share a bucket with each query.
+
+    Both sides have ``key, vector, bucket``.  A large bucket is cut into blocks that meet in tasks of their own.
+    """
     blocks = (held.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("row_blocks"))
               .join(asked.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("query_blocks")), "bucket"))
 
