@@ -4,6 +4,7 @@ import datetime as dt
 
 from tidemark.plans.history_jobs import deleted_instants, known_rows
 from tidemark.plans.quality_jobs import split_bad_prints
+from tidemark.plans.window_jobs import price_quantiles
 from tidemark.session import fresh_path
 
 
@@ -45,3 +46,13 @@ def test_every_print_is_in_one_of_both_tables_once(spark):
     assert sorted(r.tick_id for r in kept.collect()) == [0, 1, 2, 3, 6, 7, 8, 9]
     nothing = split_bad_prints(feed.where("price is null"), 3.0, fresh_path(spark, "clean"), fresh_path(spark, "aside"))
     assert nothing.count() == 0
+
+
+def test_prices_are_dealt_over_more_tasks_as_the_feed_grows(spark, monkeypatch):
+    monkeypatch.setattr("tidemark.session.ROWS_PER_TASK", 100)
+    # Made-up prints: 2,000 of one ticker on one day.
+    feed = spark.range(2000).selectExpr("id AS tick_id", "timestamp_ntz'2024-01-02 10:00:00' AS ts", "'AAA' AS ticker", "double(id % 200) AS price")
+    found = price_quantiles(feed, "5d", (5, 50, 95), "2024-01-02", "2024-01-02")
+    plan = found._jdf.queryExecution().toString()
+    assert plan.count(", 20), REPARTITION_BY_NUM") == 2
+    assert [(r.prices, r.p05, r.p50, r.p95) for r in found.collect()] == [(2000, 9.0, 99.0, 189.0)]

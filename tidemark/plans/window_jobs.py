@@ -8,13 +8,12 @@ on dataset identity (pushed into the Parquet scan), keeps one value per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import timefns as tf
-from tidemark.operators.running import running
 from tidemark.operators.windows import trailing_mean, window_targets
-from tidemark.session import configure
+from tidemark.session import configure, task_count
 from tidemark.sources import stored
 from tidemark.sources.tables import Tables
 
@@ -55,20 +54,20 @@ def price_quantiles(ticks: DataFrame, lookback: str, percent: tuple[int, ...], s
     """Per ticker and midnight of ``[start, end]``, exact quantiles of all finite prices in a trailing lookback of whole days.
 
     Each day is reduced to how often each price occurred, and only these counts go to the windows that hold
-    the day.  A quantile is the least price whose running count reaches its share.  The running counts are
-    taken over range partitions, so the prices of one busy ticker are split over tasks.
+    the day.  A quantile is the least price whose running count reaches its share.  A window of one ticker
+    holds no more rows than prices that differ, and the rows of a task don't grow with the feed.
     """
-    lo, offset = tf.to_datetime(start), tf.lookback_offset_seconds(lookback)
-    ticks = ticks.where(
-        (F.abs("price") < float("inf")) & (F.col("ts") >= tf.add_seconds(tf.ts_lit(lo), -offset)) & (F.col("ts") < tf.add_days(tf.ts_lit(end), 1)))
-    day = ticks.select(tf.day_start("ts").alias("_day"), "ticker", "price", "tick_id").repartition("_day", "ticker", "price")
+    lo, offset, tasks = tf.to_datetime(start), tf.lookback_offset_seconds(lookback), task_count(ticks)
+    ticks = ticks.where(F.col("ticker").isNotNull() & (F.abs("price") < float("inf"))
+                        & (F.col("ts") >= tf.add_seconds(tf.ts_lit(lo), -offset)) & (F.col("ts") < tf.add_days(tf.ts_lit(end), 1)))
+    day = ticks.select(tf.day_start("ts").alias("_day"), "ticker", "price", "tick_id").repartition(tasks, "_day", "ticker", "price")
     counts = day.dropDuplicates(["_day", "ticker", "price", "tick_id"]).groupBy("_day", "ticker", "price").agg(F.count(F.lit(1)).alias("n"))
-    seen = window_targets(counts, "_day", lo, tf.DAY_SECONDS, offset, end).groupBy("timestamp", "ticker", "price").agg(F.sum("n").alias("n"))
-    ranked = running(seen, ["timestamp", "ticker"], "price", {"upto": "n"})
-    # The running count of the highest price is the number of prices; one row for each window and ticker.
-    totals = ranked.groupBy("timestamp", "ticker").agg(F.max("upto").alias("prices"))
+    seen = window_targets(counts, "_day", lo, tf.DAY_SECONDS, offset, end).repartition(tasks, "timestamp", "ticker")
+    own = Window.partitionBy("timestamp", "ticker")
+    # Days with the same price tie, and each sees the counts of all of them.
+    ranked = seen.withColumn("upto", F.sum("n").over(own.orderBy("price"))).withColumn("prices", F.sum("n").over(own))
     reached = [F.min(F.when(F.col("upto") * 100 >= F.col("prices") * p, F.col("price"))).alias(f"p{p:02d}") for p in percent]
-    return ranked.join(totals, ["timestamp", "ticker"]).groupBy("timestamp", "ticker", "prices").agg(*reached)
+    return ranked.groupBy("timestamp", "ticker").agg(F.max("prices").alias("prices"), *reached)
 
 
 def rolling_price_quantiles(spark: SparkSession, folder: str, lookback: str = "5d", percent: tuple[int, ...] = (5, 50, 95),
