@@ -38,7 +38,7 @@ def batch_choices(batch: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def start_vendor_closes(spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str,
-                        sessions: DataFrame) -> StreamingQuery:
+                        sessions: DataFrame, files_per_trigger: int = 1) -> StreamingQuery:
     """Start the reply stream; it processes what is available and stops."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -46,7 +46,7 @@ def start_vendor_closes(spark: SparkSession, source_dir: str, log_dir: str, chec
         (choices.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(log_dir))
 
-    return (read_replies(spark, source_dir).writeStream.option("checkpointLocation", checkpoint_dir)
+    return (read_replies(spark, source_dir, files_per_trigger).writeStream.option("checkpointLocation", checkpoint_dir)
             .foreachBatch(upsert).trigger(availableNow=True).start())
 
 
