@@ -49,3 +49,11 @@ def test_store_range_reads_prune_periods(spark, tmp_path):
     text = formatted(rows)
     assert "PartitionFilters: [isnotnull(period" in text and "2024-02" in text
     assert {r[0].month for r in rows.select("timestamp").collect()} == {2}
+
+
+def test_aligned_windows_are_not_broadcast(spark):
+    df = dependency_jobs.align_dependencies(spark, data_dir("sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    joins_of_windows = [line for line in plan.splitlines() if "Join [timestamp#" in line and "LeftOuter" in line]
+    assert len(joins_of_windows) == 2 and all("SortMergeJoin" in line for line in joins_of_windows)
