@@ -122,3 +122,22 @@ def test_rows_of_user_code_are_stored_like_built_ones(spark, tmp_path):
         found.append(sorted(map(tuple, rows.collect())))
     assert found[0] == found[1] and len(found[0]) == 14
     assert found[1][0] == (dt.datetime(2024, 1, 1), 0, "AAA", 11.37)
+
+
+def test_windows_reach_user_code_without_becoming_python_objects_at_once(spark):
+    # Made-up grid: one window of 50,000 rows, and one instant without a window.
+    grid = spark.sql("""SELECT timestamp_ntz'2024-01-02' AS timestamp, transform(sequence(1, 50000), i ->
+                          named_struct('timestamp', timestamp_ntz'2024-01-01', 'n', i)) AS rows
+                        UNION ALL SELECT timestamp_ntz'2024-01-03', NULL""")
+
+    def look(row):
+        rows = row["rows"]
+        if rows is None:
+            return []
+        held = sum(isinstance(v, dict) for v in getattr(rows, "flat", ()))
+        return [{"held": held, "count": len(rows), "total": sum(r["n"] for r in rows), "last": rows[-1]["n"],
+                 "cut": [r["n"] for r in rows[2:4]][1], "day": rows[0]["timestamp"].day}]
+
+    fields = [(n, "int") for n in ("held", "count", "total", "last", "cut", "day")]
+    (row,) = run_user_code(grid, look, fields, backoff=()).collect()
+    assert tuple(row)[2:] == (0, 50000, 1250025000, 50000, 4, 1)

@@ -3,7 +3,7 @@
 When a dataset's rows cannot be written as column expressions, a Python
 function computes them: it is called once per grid row (an instant, plus
 whatever that row carries, such as each dependency's window) and returns a
-list of payload dicts.  Calls run in Arrow batches inside ``mapInPandas``,
+list of payload dicts.  Calls run in Arrow batches inside ``mapInArrow``,
 so the grid stays partitioned across executors; a failing call is retried
 with backoff, and a call that still fails fails the task.
 
@@ -21,6 +21,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,12 @@ from tidemark.sources.tables import Tables
 # Waits before each retry of a failed call, in seconds.
 DEFAULT_BACKOFF = (2, 4, 8, 16, 32)
 
+# Rows that are held as Python objects at a time.
+ROWS_AT_ONCE = 10_000
+
+# What user code emitted, before its payloads are checked.
+EMITTED = pa.schema([("timestamp", pa.timestamp("us")), ("pos", pa.int32()), ("data", pa.string())])
+
 UserFunction = Callable[[dict], Sequence[dict]]
 
 
@@ -58,28 +65,71 @@ def _jsonable(v):
     return v
 
 
+class WindowRows(Sequence):
+    """The rows of one window as dicts, each made only when it is read.
+
+    A window may hold a whole cross-section for every instant of its lookback.
+    It stays in Arrow's compact form, so its dicts are never all in memory
+    unless the user code keeps them.
+    """
+
+    def __init__(self, rows: pa.StructArray):
+        self._rows = rows
+
+    def __len__(self) -> int:
+        return len(self._rows)
+
+    def __getitem__(self, i):
+        if isinstance(i, slice):
+            return [self[k] for k in range(*i.indices(len(self)))]
+        i = range(len(self))[i]
+        return self._dicts(self._rows.slice(i, 1))[0]
+
+    def __iter__(self) -> Iterator[dict]:
+        for start in range(0, len(self), ROWS_AT_ONCE):
+            yield from self._dicts(self._rows.slice(start, ROWS_AT_ONCE))
+
+    @staticmethod
+    def _dicts(rows: pa.StructArray) -> list[dict]:
+        names, columns = [f.name for f in rows.type], []
+        for column in rows.flatten():
+            values = column.to_pylist()
+            columns.append([v and pd.Timestamp(v) for v in values] if pa.types.is_timestamp(column.type) else values)
+        return [dict(zip(names, values)) for values in zip(*columns)]
+
+
+def grid_rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Each row of ``batch`` as a dict, with its arrays of structs as :class:`WindowRows`."""
+    windows = [f.name for f in batch.schema if pa.types.is_list(f.type) and pa.types.is_struct(f.type.value_type)]
+    plain = batch.select([n for n in batch.schema.names if n not in windows]).to_pandas().to_dict("records")
+    for i, row in enumerate(plain):
+        held = {n: batch.column(n)[i].values for n in windows}
+        yield row | {n: None if rows is None else WindowRows(rows) for n, rows in held.items()}
+
+
 def run_user_code(grid: DataFrame, fn: UserFunction, fields: list[tuple[str, str]],
                   backoff: Sequence[float] = DEFAULT_BACKOFF, sleep: Callable[[float], None] = time.sleep
                   ) -> DataFrame:
     """Rows emitted by ``fn`` for every grid row, checked and typed: ``timestamp, pos, <fields>``.
 
     ``grid`` must have ``timestamp``; all its columns are passed to ``fn`` as
-    a dict.  Raises :class:`SchemaViolation` when any emitted payload breaks
+    a dict, arrays of structs as :class:`WindowRows`.  Raises :class:`SchemaViolation` when any emitted payload breaks
     the declared fields (unexpected or missing keys, wrong JSON types).
     """
-    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out_ts, out_pos, out_data = [], [], []
-            for row in batch.to_dict("records"):
+            out = []
+            for row in grid_rows(batch):
                 for pos, payload in enumerate(call_with_retries(fn, row, backoff, sleep)):
-                    out_ts.append(row["timestamp"])
-                    out_pos.append(pos)
-                    out_data.append(json.dumps({k: _jsonable(v) for k, v in payload.items()}, allow_nan=True))
-            yield pd.DataFrame({"timestamp": pd.Series(out_ts, dtype="datetime64[us]"),
-                                "pos": pd.Series(out_pos, dtype="int32"), "data": pd.Series(out_data, dtype=object)})
+                    out.append({"timestamp": row["timestamp"], "pos": pos,
+                                "data": json.dumps({k: _jsonable(v) for k, v in payload.items()}, allow_nan=True)})
+                if len(out) >= ROWS_AT_ONCE:
+                    yield pa.RecordBatch.from_pylist(out, EMITTED)
+                    out = []
+            yield pa.RecordBatch.from_pylist(out, EMITTED)
 
     work_dir(grid.sparkSession)
-    emitted = grid.mapInPandas(emit, "timestamp timestamp_ntz, pos int, data string")
+    emitted = grid.mapInArrow(emit, "timestamp timestamp_ntz, pos int, data string")
     declared = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(t).alias("type")) for n, t in fields])
     checked = (pl.with_parsed(emitted)
                .withColumn("_check", pl.payload_error(F.col("payload"), declared, F.lit(True)))
