@@ -84,3 +84,28 @@ def test_numbering_within_a_hot_group_equals_row_numbers(spark):
         for n, i in enumerate(sorted(i for gg, i in rows if gg == g)):
             want[(g, i)] = n
     assert got == want
+
+
+def test_pairs_with_a_sparse_grid_equal_brute_force(spark):
+    rnd = random.Random(11)
+    start, end = D(2024, 1, 2), D(2024, 1, 9)
+    # Made-up instants, some twice, and a calendar that is open at a few of the grid's instants only.
+    xs = [start + dt.timedelta(minutes=rnd.randrange(-1440, 9 * 1440)) for _ in range(400)] * 2
+    df = spark.createDataFrame([(x,) for x in xs], "timestamp timestamp_ntz")
+    for step, offset in [(60, 29 * 60), (3600, 0), (86400, 4 * 86400), (86400, 3600)]:
+        steps = int((end - start).total_seconds()) // step
+        opened = {start + dt.timedelta(seconds=step * rnd.randrange(steps + 1)) for _ in range(25)}
+        grid = spark.createDataFrame([(x,) for x in opened], "timestamp timestamp_ntz")
+        pairs = joins.lookback_pairs(grid, df, start, step, offset, end)
+        got = sorted((r["timestamp"], r["dep_timestamp"]) for r in pairs.collect())
+        assert got == [(t, x) for t, x in brute_targets(xs, start, step, offset, end) if t in opened]
+
+
+def test_a_sparse_grid_does_not_copy_rows_for_closed_instants(spark):
+    # Made-up rows at every minute of a day; only noon is open.
+    df = spark.range(1440).selectExpr("timestamp_ntz'2024-01-02' + make_dt_interval(0, 0, id) AS timestamp").repartition(2)
+    grid = spark.createDataFrame([(D(2024, 1, 2, 12),)], "timestamp timestamp_ntz")
+    pairs = joins.lookback_pairs(grid, df, D(2024, 1, 2), 60, 29 * 60, D(2024, 1, 3))
+    assert pairs.count() == 30
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "sequence(" not in plan
