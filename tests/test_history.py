@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from tidemark.plans.history_jobs import deleted_instants, known_rows
 from tidemark.plans.quality_jobs import split_bad_prints
 from tidemark.plans.window_jobs import price_quantiles
@@ -56,3 +58,18 @@ def test_prices_are_dealt_over_more_tasks_as_the_feed_grows(spark, monkeypatch):
     plan = found._jdf.queryExecution().toString()
     assert plan.count(", 20), REPARTITION_BY_NUM") == 2
     assert [(r.prices, r.p05, r.p50, r.p95) for r in found.collect()] == [(2000, 9.0, 99.0, 189.0)]
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_copies_are_looked_for_in_more_tasks_as_the_feed_grows(spark, monkeypatch, broadcast):
+    monkeypatch.setattr("tidemark.session.ROWS_PER_TASK", 100)
+    if not broadcast:
+        monkeypatch.setattr("tidemark.plans.quality_jobs.bounded_broadcast", lambda rows: rows)
+    # Made-up prints of 20 tickers, each delivered twice; every hundredth price is far off.
+    once = spark.range(1000).selectExpr("id AS tick_id", "timestamp_ntz'2024-01-02 10:00:00' AS ts", "concat('T', id % 20) AS ticker",
+                                        "if(id % 100 = 7, 99.0D, 10.0D) AS price")
+    clean = fresh_path(spark, "clean")
+    bad = split_bad_prints(once.unionByName(once), 3.0, clean, fresh_path(spark, "aside"))
+    assert sorted(r.tick_id for r in bad.collect()) == list(range(7, 1000, 100))
+    sizes = [r["count"] for r in spark.read.parquet(clean).groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 990 and len(sizes) == 20 and max(sizes) < 200

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import calendars as cal
 from tidemark.functions import timefns as tf
 from tidemark.plans.window_jobs import price_quantiles
-from tidemark.session import bounded_broadcast, configure, fresh_path
+from tidemark.session import bounded_broadcast, configure, fresh_path, task_count
 from tidemark.sources import stored, ticks
 from tidemark.sources.synthetic import synthetic_bars
 from tidemark.sources.tables import Tables
@@ -117,7 +117,8 @@ def dedupe_ticks(spark: SparkSession, folder: str, out_path: str | None = None)
     """Write the tick feed with each redelivered print kept once; returns the written table."""
     configure(spark)
     out_path = out_path or fresh_path(spark, "ticks-clean")
-    ticks.dedupe_ticks(Tables(spark, folder).trade_ticks).write.mode("errorifexists").parquet(out_path)
+    prints = Tables(spark, folder).trade_ticks
+    ticks.dedupe_ticks(prints, task_count(prints)).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -130,12 +131,15 @@ def split_bad_prints(prints: DataFrame, factor: float, clean_path: str, aside_pa
     days = prints.where(F.abs("price") < float("inf")).agg(F.min(tf.day_start("ts")).alias("lo"), F.max(tf.day_start("ts")).alias("hi")).first()
     lo, hi = days["lo"] or EPOCH, days["hi"] or EPOCH
     levels = price_quantiles(prints, lookback, (50,), lo, hi).select(F.col("timestamp").alias("_day"), "ticker", F.col("p50").alias("level")).checkpoint()
-    judged = prints.withColumn("_day", tf.day_start("ts")).join(bounded_broadcast(levels), ["_day", "ticker"], "left")
+    dated, known, tasks = prints.withColumn("_day", tf.day_start("ts")), bounded_broadcast(levels), task_count(prints)
+    if known is levels:  # too many to broadcast, so prints are sorted for the join
+        dated = dated.repartition(tasks, "_day", "ticker")
+    judged = dated.join(known, ["_day", "ticker"], "left")
     far = (F.col("price") > F.col("level") * factor) | (F.col("price") * factor < F.col("level"))
     far = F.coalesce((F.abs("price") < float("inf")) & far, F.lit(False))
     # Copies are identical, so they are judged alike and dropped afterwards.
-    ticks.dedupe_ticks(judged.where(far).select(*prints.columns, "level")).write.parquet(aside_path)
-    ticks.dedupe_ticks(judged.where(~far).select(*prints.columns)).write.parquet(clean_path)
+    ticks.dedupe_ticks(judged.where(far).select(*prints.columns, "level"), tasks).write.parquet(aside_path)
+    ticks.dedupe_ticks(judged.where(~far).select(*prints.columns), tasks).write.parquet(clean_path)
     return prints.sparkSession.read.parquet(aside_path)
 
 

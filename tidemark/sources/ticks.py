@@ -16,13 +16,16 @@ from tidemark.operators.shapes import number_within
 from tidemark.session import bounded_broadcast
 
 
-def dedupe_ticks(ticks: DataFrame) -> DataFrame:
+def dedupe_ticks(ticks: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per ``tick_id``; copies are identical, so any one is kept.
 
     The shuffle is keyed by ``tick_id``, which spreads evenly even when one
-    ticker carries a large share of the prints.
+    ticker carries a large share of the prints.  Prints are sorted to find
+    copies; with ``tasks`` they are dealt over that many tasks first, so that
+    what one task sorts depends neither on the files nor on the feed's size.
     """
-    return ticks.dropDuplicates(["tick_id"])
+    dealt = ticks.repartition(tasks, "tick_id") if tasks else ticks
+    return dealt.dropDuplicates(["tick_id"])
 
 
 def order_key() -> Column:
