@@ -150,3 +150,17 @@ def test_filling_in_pieces_equals_filling_at_once(spark, world, tmp_path):
     cols = ["timestamp", "row_idx", "ticker", "open", "high", "low", "close"]
     assert sorted(map(tuple, whole.read("bars", "1", list(BAR)).select(*cols).collect())) == \
         sorted(map(tuple, parts.read("bars", "1", list(BAR)).select(*cols).collect()))
+
+
+def test_built_rows_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def close(i):
+        computed.add(1)
+        return D(2024, 1, 1 + i % 5), f"T{i:03d}", float(i)
+
+    built = spark.createDataFrame(spark.sparkContext.parallelize(range(200), 4).map(close), "timestamp timestamp_ntz, ticker string, close double")
+    d = Definition("close", "1", "everyday", "1d", D(2024, 1, 1), "close.py", (("ticker", "str"), ("close", "float")))
+    rows = bf.finished_rows(built, d).where("timestamp = '2024-01-02'").orderBy("row_idx").collect()
+    assert [(r["row_idx"], r["ticker"]) for r in rows] == [(k, f"T{1 + 5 * k:03d}") for k in range(40)]
+    assert computed.value == 200

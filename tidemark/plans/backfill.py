@@ -185,9 +185,13 @@ def grid_for(spark: SparkSession, d: Definition, start, end, sources: Sources):
 
 
 def finished_rows(built: DataFrame, d: Definition, created_at: dt.datetime | None = None) -> DataFrame:
-    """Built rows numbered, stamped, written down and checked; :class:`SchemaViolation` quotes a few of the bad ones."""
+    """Built rows numbered, stamped, written down and checked; :class:`SchemaViolation` quotes a few of the bad ones.
+
+    Numbering reads the rows twice, first to find even ranges, so they are written down before: the builder runs once.
+    """
     work_dir(built.sparkSession)
     check_columns(built.schema, list(d.fields))
+    built = built.checkpoint()
     numbered = tk.number_tickers(built) if "ticker" in built.columns else built.withColumn("row_idx", F.lit(0))
     out = numbered.select("timestamp", "row_idx", *d.field_names,
                           F.lit(created_at or default_created_at()).cast("timestamp_ntz").alias("created_at")).checkpoint()
